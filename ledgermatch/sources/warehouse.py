@@ -128,3 +128,38 @@ class Warehouse:
 
     def _source_of(self, version: str, name: str) -> str:
         return self._links(version).get(name, version)
+
+
+class Build:
+    """One uncommitted version: write tables, read them back, then commit all at once.
+
+    Reading a written table back cuts its lineage, so later tables of the
+    same build (marts over staged tables) do not recompute earlier ones.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self.wh = warehouse
+        self.version = new_version()
+        self.written: list[str] = []
+
+    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        w = df.write.mode("overwrite")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        path = self.wh._table_dir(self.version, name)
+        w.parquet(path)
+        self.written.append(name)
+        return self.wh.spark.read.parquet(path)
+
+    def commit(self, carry_over: bool = True) -> str:
+        wh = self.wh
+        if carry_over and (prev := wh.current()) is not None:
+            for name in wh.tables(prev):
+                if name not in self.written:
+                    wh.fs.touch(f"{wh.root}/v/{self.version}/_links/{name}={wh._source_of(prev, name)}")
+        wh.fs.touch(f"{wh.root}/{COMMITS}/{self.version}")
+        return self.version
+
+
+def begin(warehouse: Warehouse) -> Build:
+    return Build(warehouse)
