@@ -47,6 +47,8 @@ def query(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} as (\n{_source(d)[1]}\n)" for d in deps)
+    if body[:5].lower() == "with ":
+        return f"with {ctes},\n{body[5:]}"
     return f"with {ctes}\n{body}"
 
 
