@@ -10,28 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with a mandatory zone: Z or +HH:MM / -HH:MM, optional fraction.
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2}(?:\.\d+)?)(Z|[+-]\d{2}:\d{2})$"
-
 # A finite decimal number written plainly: 12, 12.5, -3.25, 129.99000000000001.
 DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
 
 
+# ISO-8601 date-time with a mandatory zone and an optional fraction; XXX
+# accepts 'Z' or an offset written +HH:MM / -HH:MM.
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def iso_instant_utc(ts: Column) -> Column:
     """The UTC wall time of an ISO-8601 instant as TIMESTAMP_NTZ; NULL when invalid.
 
-    The local part is cast to TIMESTAMP_NTZ (NULL for impossible dates such
-    as February 30th) and shifted by the written offset, so the result does
-    not depend on spark.sql.session.timeZone.
+    The text is parsed as an instant with a strict formatter (NULL for
+    impossible dates such as February 30th or a missing zone), and the
+    instant is turned into UTC wall time through its epoch microseconds, so
+    the result does not depend on spark.sql.session.timeZone.
     """
-    local = F.concat_ws(" ", F.regexp_extract(ts, ISO_INSTANT, 1), F.regexp_extract(ts, ISO_INSTANT, 2))
-    zone = F.regexp_extract(ts, ISO_INSTANT, 3)
-    offset_minutes = F.when(zone == "Z", F.lit(0)).otherwise(
-        F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-    )
-    local_ntz = F.when(ts.rlike(ISO_INSTANT), local.try_cast("timestamp_ntz"))
-    return F.timestamp_add("MINUTE", -offset_minutes, local_ntz)
+    instant = F.try_to_timestamp(ts, F.lit(ISO_INSTANT_FORMAT))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def decimal_or_null(text: Column) -> Column:

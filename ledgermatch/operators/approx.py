@@ -1,9 +1,14 @@
 """Sketch-based approximate measures.
 
-Distinct counts use HyperLogLog++ (approx_count_distinct) and quantiles use
+Distinct counts use Theta sketches (theta_sketch_agg) and quantiles use
 Greenwald-Khanna summaries (percentile_approx).  Both are mergeable partial
-aggregates: each task keeps a fixed-size sketch per group, so memory does not
+aggregates: each task keeps a bounded sketch per group, so memory does not
 grow with the number of rows and a hot user or product cannot blow up a task.
+
+A Theta sketch with 2^16 nominal entries is exact until a group holds 65,536
+distinct values and has a relative standard error of 1/256 (0.39%) beyond,
+so the 2% bound sits five standard errors out.  HyperLogLog++ was measured
+off by one on groups of a few dozen users, which breaks a 2% bound.
 """
 
 from __future__ import annotations
@@ -11,20 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketches.  At 0.5% the
-# stated 2% bound sits four standard deviations out.
-DISTINCT_RSD = 0.005
+# log2 of the Theta sketch's nominal entries.
+THETA_LG_ENTRIES = 16
 # percentile_approx accuracy: rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_active_users(stg_events: DataFrame, stg_txns: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c, lg_entries: int = THETA_LG_ENTRIES):
+    """Estimated distinct non-null values of a column, as a double."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_entries)).cast("double")
+
+
+def approx_daily_active_users(stg_events: DataFrame, stg_txns: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Per UTC date: approximate distinct client users and paying users."""
     c = stg_events.groupBy(F.to_date("event_timestamp").alias("activity_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("client_users")
+        approx_distinct("user_id", lg_entries).alias("client_users")
     )
     s = stg_txns.groupBy(F.to_date("tx_timestamp").alias("activity_date")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("payers")
+        approx_distinct("user_id", lg_entries).alias("payers")
     )
     return c.join(s, "activity_date", "full").select(
         "activity_date",
@@ -50,14 +59,14 @@ def approx_lag_quantiles(recon: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
-def approx_product_reach(stg_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_product_reach(stg_events: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
     """Per product: approximate distinct users reached, and users with a purchase intent."""
     intent = F.col("event_name") == "purchase_intent"
     return (
         stg_events.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("users_reached"),
-            F.approx_count_distinct(F.when(intent, F.col("user_id")), rsd).cast("double").alias("intent_users"),
+            approx_distinct("user_id", lg_entries).alias("users_reached"),
+            F.coalesce(approx_distinct(F.when(intent, F.col("user_id")), lg_entries), F.lit(0.0)).alias("intent_users"),
         )
     )

@@ -93,21 +93,50 @@ def fct_revenue_summary(recon: DataFrame) -> DataFrame:
     )
 
 
+def distinct_products_per_day(enriched: DataFrame) -> DataFrame:
+    """Per user-day: distinct products carted and distinct products intended.
+
+    Counted from one row per (user, day, product), so each distinct count is
+    a plain count after a pre-aggregation rather than an Expand that copies
+    every event once per distinct aggregate.
+    """
+    per_product = (
+        enriched.where(F.col("product_id").isNotNull() & F.col("event_name").isin(ADD_TO_CART, PURCHASE_INTENT))
+        .groupBy("user_id", F.to_date("event_timestamp").alias("activity_date"), "product_id")
+        .agg(F.bool_or(_is(ADD_TO_CART)).alias("_carted"), F.bool_or(_is(PURCHASE_INTENT)).alias("_intended"))
+    )
+    return per_product.groupBy("user_id", "activity_date").agg(
+        F.count_if("_carted").alias("unique_products_carted"),
+        F.count_if("_intended").alias("unique_products_intented"),
+    )
+
+
 def client_daily_activity(enriched: DataFrame) -> DataFrame:
     """Per user-day: funnel counts, distinct products, intent value, modal source and channel."""
     intent = _is(PURCHASE_INTENT)
-    cart = _is(ADD_TO_CART)
-    return enriched.groupBy("user_id", F.to_date("event_timestamp").alias("activity_date")).agg(
+    counts = enriched.groupBy("user_id", F.to_date("event_timestamp").alias("activity_date")).agg(
         F.count_if(_is(PAGE_VIEW)).alias("page_views"),
-        F.count_if(cart).alias("add_to_cart_count"),
-        F.count_distinct(F.when(cart, F.col("product_id"))).alias("unique_products_carted"),
+        F.count_if(_is(ADD_TO_CART)).alias("add_to_cart_count"),
         F.count_if(intent).alias("purchase_intent_count"),
-        F.count_distinct(F.when(intent, F.col("product_id"))).alias("unique_products_intented"),
         sum_money("intent_value", intent).alias("_intent_value"),
         F.mode("traffic_source", True).alias("primary_traffic_source"),
         F.mode("channel_type", True).alias("primary_channel_type"),
         F.bool_or("is_paid").alias("any_paid_session"),
     )
+    z = F.lit(0).cast("long")
+    return counts.join(distinct_products_per_day(enriched), ["user_id", "activity_date"], "left").select(
+        "user_id",
+        "activity_date",
+        "page_views",
+        "add_to_cart_count",
+        F.coalesce("unique_products_carted", z).alias("unique_products_carted"),
+        "purchase_intent_count",
+        F.coalesce("unique_products_intented", z).alias("unique_products_intented"),
+        "_intent_value",
+        "primary_traffic_source",
+        "primary_channel_type",
+        "any_paid_session",
+    )
 
 
 def server_daily_activity(txns: DataFrame) -> DataFrame:
@@ -194,28 +223,38 @@ def dim_users(enriched: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def dim_products(enriched: DataFrame) -> DataFrame:
-    """Every product on any event: carts, intents, distinct users, value and rate."""
+    """Every product on any event: carts, intents, distinct users, value and rate.
+
+    Distinct users come from one row per (product, user), which also spreads
+    a hot product's events over many tasks before they meet in one group.
+    """
     cart, intent = _is(ADD_TO_CART), _is(PURCHASE_INTENT)
-    agg = (
+    per_user = (
         enriched.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy("product_id", "user_id")
         .agg(
-            F.count_if(cart).alias("total_add_to_cart"),
-            F.count_distinct(F.when(cart, F.col("user_id"))).alias("unique_users_carted"),
-            F.count_if(intent).alias("total_purchase_intents"),
-            F.count_distinct(F.when(intent, F.col("user_id"))).alias("unique_users_intented"),
-            sum_money("intent_value", intent).alias("_value"),
-            mean_money("intent_value", intent).alias("_mean"),
+            F.count_if(cart).alias("_carts"),
+            F.count_if(intent).alias("_intents"),
+            sum_money("intent_value", intent, zero=False).alias("_value"),
+            F.count(F.when(intent, F.col("intent_value"))).alias("_values"),
         )
     )
+    agg = per_user.groupBy("product_id").agg(
+        F.sum("_carts").cast("long").alias("total_add_to_cart"),
+        F.count_if(F.col("_carts") > 0).alias("unique_users_carted"),
+        F.sum("_intents").cast("long").alias("total_purchase_intents"),
+        F.count_if(F.col("_intents") > 0).alias("unique_users_intented"),
+        F.sum("_value").alias("_value"),
+        F.sum("_values").alias("_values"),
+    )
     return agg.select(
         "product_id",
         "total_add_to_cart",
         "unique_users_carted",
         "total_purchase_intents",
         "unique_users_intented",
-        cents("_value").alias("total_intent_value"),
-        F.coalesce(cents("_mean"), F.lit(0.0)).alias("avg_intent_value"),
+        F.coalesce(cents("_value"), F.lit(0.0)).alias("total_intent_value"),
+        F.coalesce(cents(F.col("_value") / F.col("_values")), F.lit(0.0)).alias("avg_intent_value"),
         ratio_half_up("total_purchase_intents", "total_add_to_cart", 3).alias("cart_to_intent_rate"),
     )
 

@@ -288,41 +288,51 @@ def _plain_number_text(c: F.Column) -> F.Column:
     return F.regexp_replace(F.regexp_replace(d, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 
-def _value_text(c: F.Column, kind: str) -> F.Column:
-    if kind == "number":
-        return _plain_number_text(c)
-    return c.cast("string")
+_NUMBER_TYPES = ("double", "float", "decimal", "integer", "long", "short", "byte")
+_TIME_TYPES = ("timestamp_ntz", "timestamp", "date")
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per column: rows, nulls, distinct non-null values, typed min and max as text."""
+    """Per column: rows, nulls, distinct non-null values, typed min and max as text.
+
+    Each row is turned into one cell per column (a narrow explode), and one
+    aggregation per table groups the cells by column name.  A single
+    distinct aggregate plans as two hash aggregations, where one exact
+    distinct count per column would copy every row once per column.
+    """
     parts = []
     for table, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for f in df.schema.fields:
-            c = F.col(f.name)
-            aggs += [
-                F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-                F.count_distinct(c).alias(f"{f.name}__distinct"),
-                F.min(c).alias(f"{f.name}__min"),
-                F.max(c).alias(f"{f.name}__max"),
-            ]
-        wide = df.agg(*aggs)
-        structs = []
+        cells = []
         for f in df.schema.fields:
-            kind = "number" if f.dataType.typeName() in ("double", "float", "decimal", "integer", "long") else "other"
-            structs.append(
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col(f"{f.name}__nulls").alias("nulls"),
-                    F.col(f"{f.name}__distinct").alias("distinct_values"),
-                    _value_text(F.col(f"{f.name}__min"), kind).alias("min_value"),
-                    _value_text(F.col(f"{f.name}__max"), kind).alias("max_value"),
-                )
+            c, kind = F.col(f"`{f.name}`"), f.dataType.typeName()
+            num = c.cast("double") if kind in _NUMBER_TYPES else F.lit(None).cast("double")
+            ts = c.cast("timestamp_ntz") if kind in _TIME_TYPES else F.lit(None).cast("timestamp_ntz")
+            txt = c.cast("string") if kind not in _NUMBER_TYPES + _TIME_TYPES else F.lit(None).cast("string")
+            cells.append(
+                F.struct(F.lit(f.name).alias("column_name"), c.cast("string").alias("k"), num.alias("n"), ts.alias("t"), txt.alias("s"))
             )
+        long = df.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+        agg = long.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("k").isNull()).alias("nulls"),
+            F.count_distinct("k").alias("distinct_values"),
+            F.min("n").alias("min_n"),
+            F.max("n").alias("max_n"),
+            F.min("t").alias("min_t"),
+            F.max("t").alias("max_t"),
+            F.min("s").alias("min_s"),
+            F.max("s").alias("max_s"),
+        )
         parts.append(
-            wide.select(F.lit(table).alias("table_name"), F.col("_rows").alias("rows"), F.explode(F.array(*structs)).alias("c"))
-            .select("table_name", "c.column_name", "rows", "c.nulls", "c.distinct_values", "c.min_value", "c.max_value")
+            agg.select(
+                F.lit(table).alias("table_name"),
+                "column_name",
+                "rows",
+                "nulls",
+                "distinct_values",
+                F.coalesce(_plain_number_text(F.col("min_n")), F.col("min_t").cast("string"), F.col("min_s")).alias("min_value"),
+                F.coalesce(_plain_number_text(F.col("max_n")), F.col("max_t").cast("string"), F.col("max_s")).alias("max_value"),
+            )
         )
     out = parts[0]
     for p in parts[1:]:

@@ -46,6 +46,19 @@ CLIENT_TIEBREAK = ["event_timestamp", "user_id", "event_name", "url", "traffic_s
 SERVER_TIEBREAK = ["tx_timestamp", "user_id", "status", "amount", "ext_id"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Validation and parsing are CPU-bound per row.  A feed stored in a few
+    large row groups would otherwise be parsed by a few tasks; a large feed
+    stored in many files already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def flatten_client_events(raw: DataFrame) -> DataFrame:
     """Typed, flat client events with the first failed rule in `reject_reason`.
 
@@ -53,6 +66,7 @@ def flatten_client_events(raw: DataFrame) -> DataFrame:
     whatever the event type; other payload fields are dropped.  A NULL
     properties gives four NULL columns.
     """
+    raw = spread(raw)
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("event_id").isNull(), "missing_event_id")
@@ -81,6 +95,7 @@ def flatten_server_logs(raw: DataFrame) -> DataFrame:
     Promotes meta.ext_id (NULL when meta is NULL); gateway and attempt are
     dropped.
     """
+    raw = spread(raw)
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("tx_id").isNull(), "missing_tx_id")
