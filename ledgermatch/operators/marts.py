@@ -284,3 +284,15 @@ def key_universe(frames: list[DataFrame], keys: list[str]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f.select(*keys))
     return out.distinct()
+
+
+def combine_on_keys(left: DataFrame, right: DataFrame, keys: list[str], defaults: dict | None = None) -> DataFrame:
+    """All keys seen on either side with both summaries attached, measures zero-filled.
+
+    A full outer join on non-null keys is the same as joining both sides to
+    their key union, without materializing the union.
+    """
+    j = left.join(right, keys, "full")
+    if not defaults:
+        return j
+    return j.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c) for c in j.columns])

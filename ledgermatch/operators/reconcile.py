@@ -86,6 +86,11 @@ def amount_delta(server_amount: Column, intent_value: Column) -> Column:
     return cents(money(server_amount) - F.coalesce(money(intent_value), F.lit(0).cast("decimal(28,8)")))
 
 
+def causal_order(tx_ts: Column, client_ts: Column) -> Column:
+    """True when the payment is stamped at or after its intent; NULL when unmatched."""
+    return tx_ts >= client_ts
+
+
 def settlement_lag(client_ts: Column, tx_ts: Column) -> Column:
     """Signed count of minute boundaries crossed from intent to payment."""
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", client_ts), F.date_trunc("minute", tx_ts)).cast("long")
@@ -107,7 +112,7 @@ def fct_reconciliation(stg_server_logs: DataFrame, stg_client_events: DataFrame)
         "product_id",
         classify(F.col("ext_id"), F.col("status")).alias("reconciliation_status"),
         amount_delta(F.col("server_amount"), F.col("intent_value")).alias("amount_delta"),
-        (F.col("tx_timestamp") >= F.col("client_timestamp")).alias("server_after_client"),
+        causal_order(F.col("tx_timestamp"), F.col("client_timestamp")).alias("server_after_client"),
         settlement_lag(F.col("client_timestamp"), F.col("tx_timestamp")).alias("lag_minutes"),
         F.to_date("tx_timestamp").alias("report_date"),
     )

@@ -206,3 +206,27 @@ def conform_schema(df: DataFrame, schema) -> DataFrame:
     for f in schema.fields:
         out.append(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*out)
+
+
+def enforce_contract(df: DataFrame, required: list[str], types: dict[str, str] | None = None, on_error: str = "quarantine"):
+    """Cast columns to declared types and enforce required ones.
+
+    With on_error="quarantine" returns (valid rows, rejects with the first
+    failed rule, such as 'missing_<column>' or 'bad_<column>'); with
+    "raise" the job fails on the first bad row, as a strict load would.
+    """
+    types = types or {}
+    reason = F.lit(None).cast("string")
+    for c in required:
+        reason = F.coalesce(reason, F.when(F.col(c).isNull(), F.lit(f"missing_{c}")))
+    for c, t in types.items():
+        reason = F.coalesce(reason, F.when(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull(), F.lit(f"bad_{c}")))
+    cast = [F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns]
+    checked = df.select(*cast, reason.alias("reject_reason"))
+    if on_error == "raise":
+        first, rest = df.columns[0], df.columns[1:]
+        guard = F.when(
+            F.col("reject_reason").isNotNull(), F.raise_error(F.concat(F.lit("contract violated: "), F.col("reject_reason")))
+        ).otherwise(F.col(first))
+        return checked.select(guard.alias(first), *rest)
+    return checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), checked.where(F.col("reject_reason").isNotNull())

@@ -106,3 +106,14 @@ def test_empty_feeds(spark):
     assert m.fct_revenue_summary.count() == 0
     assert m.dim_dates.count() == 0
     assert m.dim_users.count() == 0
+
+
+def test_enforce_contract_quarantines_or_raises(spark):
+    import pytest
+
+    df = spark.createDataFrame([("a", "1.5"), (None, "2"), ("c", "x")], "k string, v string")
+    ok, bad = staging.enforce_contract(df, ["k"], {"v": "double"})
+    assert [tuple(r) for r in ok.collect()] == [("a", 1.5)]
+    assert sorted(r.reject_reason for r in bad.collect()) == ["bad_v", "missing_k"]
+    with pytest.raises(Exception):
+        staging.enforce_contract(df, ["k"], {"v": "double"}, on_error="raise").collect()
