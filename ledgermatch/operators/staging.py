@@ -46,17 +46,15 @@ CLIENT_TIEBREAK = ["event_timestamp", "user_id", "event_name", "url", "traffic_s
 SERVER_TIEBREAK = ["tx_timestamp", "user_id", "status", "amount", "ext_id"]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+def cluster_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition raw rows by their key before parsing.
 
-    Validation and parsing are CPU-bound per row.  A feed stored in a few
-    large row groups would otherwise be parsed by a few tasks; a large feed
-    stored in many files already has enough splits and is left alone.
+    Keying needs exactly this shuffle, so doing it first costs nothing extra:
+    the newest-delivery window reuses the partitioning, and parsing runs in
+    as many tasks as there are shuffle partitions even when the raw files
+    have few row groups.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(F.col(key))
 
 
 def flatten_client_events(raw: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def flatten_client_events(raw: DataFrame) -> DataFrame:
     whatever the event type; other payload fields are dropped.  A NULL
     properties gives four NULL columns.
     """
-    raw = spread(raw)
+    raw = cluster_by_key(raw, "event_id")
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("event_id").isNull(), "missing_event_id")
@@ -95,7 +93,7 @@ def flatten_server_logs(raw: DataFrame) -> DataFrame:
     Promotes meta.ext_id (NULL when meta is NULL); gateway and attempt are
     dropped.
     """
-    raw = spread(raw)
+    raw = cluster_by_key(raw, "tx_id")
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("tx_id").isNull(), "missing_tx_id")
