@@ -93,50 +93,27 @@ def fct_revenue_summary(recon: DataFrame) -> DataFrame:
     )
 
 
-def distinct_products_per_day(enriched: DataFrame) -> DataFrame:
-    """Per user-day: distinct products carted and distinct products intended.
+def client_daily_activity(enriched: DataFrame) -> DataFrame:
+    """Per user-day: funnel counts, distinct products, intent value, modal source and channel.
 
-    Counted from one row per (user, day, product), so each distinct count is
-    a plain count after a pre-aggregation rather than an Expand that copies
-    every event once per distinct aggregate.
+    One aggregation.  The distinct products of a user-day are collected as
+    sets, which stay small because they are bounded by the catalog, not by
+    the number of events; separate distinct aggregates would make Spark copy
+    every event once per distinct column.
     """
-    per_product = (
-        enriched.where(F.col("product_id").isNotNull() & F.col("event_name").isin(ADD_TO_CART, PURCHASE_INTENT))
-        .groupBy("user_id", F.to_date("event_timestamp").alias("activity_date"), "product_id")
-        .agg(F.bool_or(_is(ADD_TO_CART)).alias("_carted"), F.bool_or(_is(PURCHASE_INTENT)).alias("_intended"))
-    )
-    return per_product.groupBy("user_id", "activity_date").agg(
-        F.count_if("_carted").alias("unique_products_carted"),
-        F.count_if("_intended").alias("unique_products_intented"),
-    )
-
-
-def client_daily_activity(enriched: DataFrame) -> DataFrame:
-    """Per user-day: funnel counts, distinct products, intent value, modal source and channel."""
     intent = _is(PURCHASE_INTENT)
-    counts = enriched.groupBy("user_id", F.to_date("event_timestamp").alias("activity_date")).agg(
+    cart = _is(ADD_TO_CART)
+    return enriched.groupBy("user_id", F.to_date("event_timestamp").alias("activity_date")).agg(
         F.count_if(_is(PAGE_VIEW)).alias("page_views"),
-        F.count_if(_is(ADD_TO_CART)).alias("add_to_cart_count"),
+        F.count_if(cart).alias("add_to_cart_count"),
+        F.size(F.collect_set(F.when(cart, F.col("product_id")))).cast("long").alias("unique_products_carted"),
         F.count_if(intent).alias("purchase_intent_count"),
+        F.size(F.collect_set(F.when(intent, F.col("product_id")))).cast("long").alias("unique_products_intented"),
         sum_money("intent_value", intent).alias("_intent_value"),
         F.mode("traffic_source", True).alias("primary_traffic_source"),
         F.mode("channel_type", True).alias("primary_channel_type"),
         F.bool_or("is_paid").alias("any_paid_session"),
     )
-    z = F.lit(0).cast("long")
-    return counts.join(distinct_products_per_day(enriched), ["user_id", "activity_date"], "left").select(
-        "user_id",
-        "activity_date",
-        "page_views",
-        "add_to_cart_count",
-        F.coalesce("unique_products_carted", z).alias("unique_products_carted"),
-        "purchase_intent_count",
-        F.coalesce("unique_products_intented", z).alias("unique_products_intented"),
-        "_intent_value",
-        "primary_traffic_source",
-        "primary_channel_type",
-        "any_paid_session",
-    )
 
 
 def server_daily_activity(txns: DataFrame) -> DataFrame:

@@ -136,16 +136,26 @@ def quarantine(flat: DataFrame, feed: str, key: str) -> DataFrame:
     )
 
 
+def _newest_valid(flat: DataFrame, key: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Newest valid row per key.
+
+    Valid rows rank first and the result keeps a key only if its top row is
+    valid.  Filtering after the window (rather than before it) keeps the
+    parsing that decides validity after the key shuffle, where it runs in as
+    many tasks as there are partitions; rejects are a tiny share of a feed.
+    """
+    ranked = latest_per_key(flat.withColumn("_valid", F.col("reject_reason").isNull()), key, ["_valid", *order])
+    return ranked.where(F.col("_valid")).select(*columns)
+
+
 def keyed_client_events(flat: DataFrame) -> DataFrame:
     """The keyed raw events table: newest valid delivery per event_id."""
-    valid = flat.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return latest_per_key(valid, "event_id", DELIVERY_ORDER + CLIENT_TIEBREAK).select(*CLIENT_KEYED_COLUMNS)
+    return _newest_valid(flat, "event_id", DELIVERY_ORDER + CLIENT_TIEBREAK, CLIENT_KEYED_COLUMNS)
 
 
 def keyed_server_logs(flat: DataFrame) -> DataFrame:
     """The keyed raw ledger table: newest valid delivery per tx_id."""
-    valid = flat.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    return latest_per_key(valid, "tx_id", DELIVERY_ORDER + SERVER_TIEBREAK).select(*SERVER_KEYED_COLUMNS)
+    return _newest_valid(flat, "tx_id", DELIVERY_ORDER + SERVER_TIEBREAK, SERVER_KEYED_COLUMNS)
 
 
 def merge_by_key(target: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:

@@ -1,10 +1,8 @@
 """The transform graph: raw tables -> staging -> intermediate models -> marts.
 
-`Model` builds every relation lazily and at most once, so a query that needs
-several marts shares their staged inputs within one Catalyst plan (Spark
-reuses the exchanges).  `Model.materialized` returns a copy whose staged
-tables are written once to the shared folder and read back, which a job that
-builds many marts uses to cut lineage.
+`Model` builds every relation lazily and at most once per instance.  Jobs
+that publish many tables do not use it directly for the marts; they write
+staged tables first and build the marts over what they read back.
 """
 
 from __future__ import annotations
@@ -19,10 +17,29 @@ from ledgermatch.sources.tables import RawTables
 
 
 class Model:
-    def __init__(self, raw: RawTables, keyed_client: DataFrame | None = None, keyed_server: DataFrame | None = None):
+    """Lazily built relations of one set of raw tables.
+
+    With `checkpoint_keyed`, the two keyed feeds are checkpointed (written
+    once to the session's checkpoint folder) the first time they are needed.
+    Queries that combine several marts use it: each branch of their plan
+    prunes different columns, so Spark cannot reuse one branch's staging
+    shuffle in another and would otherwise stage the feeds once per branch.
+    """
+
+    def __init__(self, raw: RawTables, keyed_client: DataFrame | None = None, keyed_server: DataFrame | None = None,
+                 checkpoint_keyed: bool = False):
         self.raw = raw
         self._keyed_client = keyed_client
         self._keyed_server = keyed_server
+        self.checkpoint_keyed = checkpoint_keyed
+
+    def _pin(self, df: DataFrame) -> DataFrame:
+        if not self.checkpoint_keyed:
+            return df
+        from ledgermatch.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        return df.checkpoint(eager=True)
 
     # loading -------------------------------------------------------------
     @cached_property
@@ -37,13 +54,13 @@ class Model:
     def keyed_client_events(self) -> DataFrame:
         if self._keyed_client is not None:
             return self._keyed_client
-        return staging.keyed_client_events(self.client_flat)
+        return self._pin(staging.keyed_client_events(self.client_flat))
 
     @cached_property
     def keyed_server_logs(self) -> DataFrame:
         if self._keyed_server is not None:
             return self._keyed_server
-        return staging.keyed_server_logs(self.server_flat)
+        return self._pin(staging.keyed_server_logs(self.server_flat))
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -29,6 +29,11 @@ def model(spark: SparkSession, root: str) -> Model:
     return Model(RawTables.load(spark, root))
 
 
+def shared_model(spark: SparkSession, root: str) -> Model:
+    """A model whose keyed feeds are checkpointed once, for queries over several marts."""
+    return Model(RawTables.load(spark, root), checkpoint_keyed=True)
+
+
 def fresh_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     """A new warehouse folder under the shared folder, one per job run."""
     return Warehouse(spark, f"{shared_dir(spark)}/ledgermatch/{purpose}-{uuid.uuid4().hex[:12]}")
@@ -191,7 +196,7 @@ def null_required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_values(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return quality.unknown_values(m.stg_client_events, m.stg_server_logs, m.traffic_sources)
 
 
@@ -208,7 +213,7 @@ def causality_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return quality.quality_report({name: m.relation(name) for name, *_ in quality.STANDARD_SUITE})
 
 
@@ -252,7 +257,7 @@ def daily_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return profiling.revenue_bridge(m.stg_client_events, m.fct_reconciliation)
 
 
@@ -261,12 +266,12 @@ def funnel_dropoff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return profiling.revenue_by_weekday(m.dim_dates, m.fct_revenue_summary)
 
 
 def revenue_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
+    m = shared_model(spark, root)
     return profiling.revenue_by_channel(m.fct_reconciliation, m.dim_users, m.traffic_sources)
 
 
