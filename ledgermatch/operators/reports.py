@@ -186,6 +186,11 @@ def gap_by(recon: DataFrame, dims: list[str], with_confirmed: bool = False) -> D
     return agg.select(*cols)
 
 
+def gap_by_dimension(recon: DataFrame, dims: list[str]) -> DataFrame:
+    """Net impact per user, day, product or any other fact columns."""
+    return gap_by(recon, dims)
+
+
 def gap_by_product(recon: DataFrame) -> DataFrame:
     return gap_by(recon, ["product_id"], with_confirmed=True)
 

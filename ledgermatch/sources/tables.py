@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from ledgermatch.sources import schemas
 
 
@@ -47,6 +49,28 @@ class RawTables:
     event_types: DataFrame
     traffic_sources: DataFrame
 
+    @classmethod
+    def from_json(
+        cls, spark: SparkSession, client_path: str, server_path: str, event_types: DataFrame, traffic_sources: DataFrame,
+        multiline: bool = True,
+    ) -> "RawTables":
+        """The feeds from JSON delivery files; received_at and batch_file come from each file.
+
+        batch_file is the file name relative to its feed folder and
+        received_at the file's modification time, which is when it landed.
+        """
+
+        def feed(path: str, schema) -> DataFrame:
+            body = StructType([f for f in schema.fields if f.name not in ("received_at", "batch_file")])
+            df = read_json_records(spark, path, body, multiline)
+            return df.select(
+                *body.fieldNames(),
+                F.col("_metadata.file_modification_time").alias("received_at"),
+                F.col("_metadata.file_path").alias("batch_file"),
+            )
+
+        return cls(feed(client_path, schemas.CLIENT_EVENTS), feed(server_path, schemas.SERVER_LOGS), event_types, traffic_sources)
+
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RawTables":
         return cls(

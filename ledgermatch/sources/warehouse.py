@@ -163,3 +163,16 @@ class Build:
 
 def begin(warehouse: Warehouse) -> Build:
     return Build(warehouse)
+
+
+def materialize(df: DataFrame, name: str, kind: str, build: Build | None = None) -> DataFrame:
+    """Publish a relation: a 'view' is registered for SQL in this session, a
+    'table' is written into the build (rebuilt in full) and read back."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df
+    if build is None:
+        raise ValueError("a table needs a build to be written into")
+    out = build.write(name, df)
+    out.createOrReplaceTempView(name)
+    return out
