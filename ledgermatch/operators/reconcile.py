@@ -47,23 +47,24 @@ def purchase_intents(events: DataFrame) -> DataFrame:
 def link_transactions(txns: DataFrame, intents: DataFrame) -> DataFrame:
     """Left join of payments to intents on ext_id = event_id.
 
-    Payments without an ext_id cannot match.  They are routed around the
-    join and unioned back, because in a shuffled join every NULL key hashes
-    to the same partition, and unlinked payments are a large share of the
-    ledger.
+    Payments without an ext_id cannot match, but in a shuffled join every
+    NULL key would hash to the same partition, and unlinked payments are a
+    large share of the ledger.  They join on a per-payment stand-in key
+    instead, which spreads them like any other key, and the extra condition
+    `ext_id IS NOT NULL` guarantees they stay unmatched.  One join, one pass
+    over each staged feed.
     """
-    pay = txns.select("tx_id", "tx_timestamp", "user_id", "status", F.col("amount").alias("server_amount"), "ext_id")
-    linked = pay.where(F.col("ext_id").isNotNull()).join(
-        intents, F.col("ext_id") == intents["event_id"], "left"
-    )
-    unlinked = pay.where(F.col("ext_id").isNull()).select(
-        "*",
-        F.lit(None).cast("string").alias("event_id"),
-        F.lit(None).cast("timestamp_ntz").alias("client_timestamp"),
-        F.lit(None).cast("double").alias("intent_value"),
-        F.lit(None).cast("string").alias("product_id"),
+    pay = txns.select(
+        "tx_id",
+        "tx_timestamp",
+        "user_id",
+        "status",
+        F.col("amount").alias("server_amount"),
+        "ext_id",
+        F.coalesce(F.col("ext_id"), F.concat(F.lit("\u0000unlinked:"), F.col("tx_id"))).alias("_link_key"),
     )
-    return linked.unionByName(unlinked)
+    cond = (pay["_link_key"] == intents["event_id"]) & pay["ext_id"].isNotNull()
+    return pay.join(intents, cond, "left").drop("_link_key")
 
 
 def classify(ext_id: Column, status: Column) -> Column:

@@ -101,3 +101,16 @@ def test_scenarios(spark):
     top = reports.failed_intents(m.fct_reconciliation).collect()
     assert [t.tx_id for t in top] == ["tx_2", "tx_1"]
     assert [t.tx_id for t in reports.top_anomalies(m.fct_reconciliation, 3).collect()] == ["tx_4", "tx_2", "tx_5"]
+
+
+def test_link_is_the_same_with_a_shuffled_join(spark, small):
+    from ledgermatch.plans import queries
+
+    a = queries.fct_reconciliation(spark, small).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        b = queries.fct_reconciliation(spark, small).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(a, key=repr) == sorted(b, key=repr)
+    assert len(a) == len({r.tx_id for r in a})
