@@ -51,17 +51,35 @@ def _json_type(v: Column) -> Column:
 
 
 def extract_json_payloads(responses: DataFrame) -> DataFrame:
-    """Per (run_id, position): the first strict JSON among whole text, [..] span, {..} span."""
+    """Per (run_id, position): the first strict JSON among whole text, [..] span, {..} span.
+
+    Each candidate is parsed once into its own column, and the type is read
+    from the chosen value, so no parse is repeated inside one expression.
+    """
     r = responses.dropDuplicates(["run_id", "position"])
-    whole = _strip_ws(F.col("text"))
-    arr = _span(F.col("text"), "[", "]")
-    obj = _span(F.col("text"), "{", "}")
-    v_whole, v_arr, v_obj = strict_json(whole), strict_json(arr), strict_json(obj)
-    payload = (
-        F.when(v_whole.isNotNull(), whole).when(v_arr.isNotNull(), arr).when(v_obj.isNotNull(), obj)
+    spans = r.select(
+        "run_id",
+        "position",
+        _strip_ws(F.col("text")).alias("_whole"),
+        _span(F.col("text"), "[", "]").alias("_arr"),
+        _span(F.col("text"), "{", "}").alias("_obj"),
+    )
+    parsed = spans.select(
+        "*",
+        strict_json(F.col("_whole")).alias("_v_whole"),
+        strict_json(F.col("_arr")).alias("_v_arr"),
+        strict_json(F.col("_obj")).alias("_v_obj"),
+    )
+    chosen = parsed.select(
+        "run_id",
+        "position",
+        F.when(F.col("_v_whole").isNotNull(), F.col("_whole"))
+        .when(F.col("_v_arr").isNotNull(), F.col("_arr"))
+        .when(F.col("_v_obj").isNotNull(), F.col("_obj"))
+        .alias("payload"),
+        F.coalesce("_v_whole", "_v_arr", "_v_obj").alias("_v"),
     )
-    out = r.select("run_id", "position", payload.alias("payload"))
-    return out.select("run_id", "position", "payload", _json_type(strict_json(F.col("payload"))).alias("payload_type"))
+    return chosen.select("run_id", "position", "payload", _json_type(F.col("_v")).alias("payload_type"))
 
 
 # findings -----------------------------------------------------------------------
