@@ -408,3 +408,55 @@ def attribution_rate_by_hour(txns: DataFrame) -> DataFrame:
         cents("_c").alias("completed_amount"),
         cents("_u").alias("unlinked_completed_amount"),
     )
+
+
+def quarantine_by_file(client_flat: DataFrame, server_flat: DataFrame) -> DataFrame:
+    """Rejected rows per delivery file and rule, with the file's size and the rejected share.
+
+    A producer that breaks shows as one file (or a run of files) with a high
+    share of one rule, where scattered dirt shows as small shares everywhere.
+    """
+    parts = []
+    for feed, flat in (("client_events", client_flat), ("server_logs", server_flat)):
+        per_file = flat.groupBy("batch_file").agg(F.count(F.lit(1)).alias("file_rows"))
+        rejects = (
+            flat.where(F.col("reject_reason").isNotNull())
+            .groupBy("batch_file", F.col("reject_reason").alias("reason"))
+            .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        )
+        parts.append(
+            rejects.join(per_file, "batch_file").select(
+                F.lit(feed).alias("feed"),
+                "batch_file",
+                "reason",
+                "rejected_rows",
+                "file_rows",
+                ratio_half_up("rejected_rows", "file_rows", 4).alias("rejected_share"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
+LATE_AFTER_MINUTES = 60
+
+
+def late_delivery_profile(client_flat: DataFrame, server_flat: DataFrame, late_after_minutes: int = LATE_AFTER_MINUTES) -> DataFrame:
+    """Per feed and UTC day of delivery: valid rows, rows that landed late, the worst delay,
+    and how many report days the late rows belong to (days a rebuild must revisit)."""
+    parts = []
+    for feed, flat, ts in (("client_events", client_flat, "event_timestamp"), ("server_logs", server_flat, "tx_timestamp")):
+        received = F.col("received_at").cast("timestamp_ntz")
+        delay_us = F.timestamp_diff("MICROSECOND", F.col(ts), received)
+        late = delay_us > late_after_minutes * 60_000_000
+        agg = (
+            flat.where(F.col("reject_reason").isNull())
+            .groupBy(F.to_date(received).alias("received_date"))
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(late).alias("late_rows"),
+                F.floor(F.max(delay_us) / 60_000_000).cast("long").alias("max_delay_minutes"),
+                F.count_distinct(F.when(late, F.to_date(F.col(ts)))).alias("late_event_days"),
+            )
+        )
+        parts.append(agg.select(F.lit(feed).alias("feed"), "received_date", "rows", "late_rows", "max_delay_minutes", "late_event_days"))
+    return parts[0].unionByName(parts[1])

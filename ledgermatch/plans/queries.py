@@ -279,6 +279,16 @@ def attribution_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return profiling.attribution_rate_by_hour(model(spark, root).stg_server_logs)
 
 
+def quarantine_by_file(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return profiling.quarantine_by_file(m.client_flat, m.server_flat)
+
+
+def late_delivery_profile(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return profiling.late_delivery_profile(m.client_flat, m.server_flat)
+
+
 # approximate -------------------------------------------------------------------------------
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
