@@ -58,24 +58,25 @@ class ReconciliationState:
         payments = self.server.table()
         if payments is None:
             return
-        linked = payments.join(c_delta.select(F.col("event_id").alias("ext_id")), "ext_id", "left_semi").select("tx_id")
+        touched_events = c_delta.select(F.col("event_id").alias("ext_id"))
+        linked = payments.join(touched_events, "ext_id", "left_semi").select("tx_id")
         affected = s_delta.select("tx_id").unionByName(linked).distinct()
         self._refresh(affected, payments)
 
     def _refresh(self, affected: DataFrame, payments: DataFrame) -> None:
+        # Only the affected payments and the intents they name are re-ranked;
+        # both semi-joins are on the stores' keys, so they apply before the
+        # newest-row windows rather than after.
+        stg_s = payments.join(affected, "tx_id", "left_semi").drop("received_at", "batch_file")
         events = self.client.table()
-        stg_s = payments.drop("received_at", "batch_file")
         if events is None:
-            stg_c = self.spark.createDataFrame([], stg_s.schema).select(
-                F.lit(None).cast("string").alias("event_id"),
-                F.lit(None).cast("timestamp_ntz").alias("event_timestamp"),
-                F.lit(None).cast("string").alias("event_name"),
-                F.lit(None).cast("double").alias("intent_value"),
-                F.lit(None).cast("string").alias("product_id"),
-            ).limit(0)
+            intents = self.spark.createDataFrame(
+                [], "event_id string, event_timestamp timestamp_ntz, event_name string, intent_value double, product_id string"
+            )
         else:
-            stg_c = events.drop("received_at", "batch_file")
-        fresh = reconcile.fct_reconciliation(stg_s.join(affected, "tx_id", "left_semi"), stg_c)
+            named = stg_s.where(F.col("ext_id").isNotNull()).select(F.col("ext_id").alias("event_id")).distinct()
+            intents = events.join(named, "event_id", "left_semi").drop("received_at", "batch_file")
+        fresh = reconcile.fct_reconciliation(stg_s, intents)
         build = begin(self.wh)
         if self.wh.has(self.FACTS):
             old = self.wh.read(self.FACTS)
