@@ -6,7 +6,8 @@ as that batch's delta, and its rejects as that batch's quarantine slice.
 Both writes overwrite a folder named by the batch id, so a batch replayed
 after a crash rewrites the same files: no key is lost or doubled and no
 quarantine row is written twice.  The keyed table is the newest delivery per
-key over all deltas; because "newest" is decided by received_at and
+key over the latest compacted base and the deltas after it; because "newest"
+is decided by received_at and
 batch_file, the result does not depend on the order batches arrive in, and a
 late row of any age still wins when its delivery is newest.
 """
@@ -16,10 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.operators import staging
 from ledgermatch.sources import schemas
+from ledgermatch.sources.warehouse import _FS
 
 
 @dataclass(frozen=True)
@@ -56,21 +59,38 @@ def read_feed_stream(spark: SparkSession, landing: str, feed: FeedSpec, fmt: str
 
 
 class KeyedStore:
-    """Deltas and quarantine slices of one feed under `root`, one folder per batch."""
+    """Deltas and quarantine slices of one feed under `root`, one folder per batch.
 
-    def __init__(self, spark: SparkSession, root: str, feed: FeedSpec):
+    Every `compact_every` batches the newest row per key is written as a
+    base covering all batches so far; reads take the newest complete base
+    plus the deltas after it, found by partition pruning on the batch id.
+    A base is only used once its write has finished (its _SUCCESS marker
+    exists), so a crash during compaction leaves the previous base in use.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feed: FeedSpec, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
         self.feed = feed
+        self.compact_every = compact_every
+        self.fs = _FS(spark)
 
     @property
     def deltas(self) -> str:
         return f"{self.root}/deltas"
 
+    @property
+    def bases(self) -> str:
+        return f"{self.root}/base"
+
     @property
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def columns(self) -> list[str]:
+        return staging.CLIENT_KEYED_COLUMNS if self.feed.name == "client_events" else staging.SERVER_KEYED_COLUMNS
+
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write one micro-batch's delta and rejects; returns the delta as read back."""
         flat = self.feed.flatten(batch)
@@ -79,21 +99,58 @@ class KeyedStore:
         staging.quarantine(flat, self.feed.name, self.feed.key).write.mode("overwrite").parquet(
             f"{self.quarantine_path}/batch={batch_id}"
         )
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
         return self.spark.read.parquet(delta_path)
 
+    def _base(self) -> int | None:
+        done = []
+        for name in self.fs.list_names(self.bases):
+            if name.startswith("upto=") and self.fs.exists(f"{self.bases}/{name}/_SUCCESS"):
+                done.append(int(name.split("=", 1)[1]))
+        return max(done) if done else None
+
+    def compact(self, upto: int) -> None:
+        """Write the newest row per key over batches up to `upto` as a new base."""
+        current = self._table(upto)
+        if current is not None:
+            current.write.mode("overwrite").parquet(f"{self.bases}/upto={upto}")
+
     def _read(self, path: str, columns: list[str]) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path).select(*columns)
-        except Exception as exc:  # no batch has been written yet
+        except Exception as exc:  # nothing written yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
+    def _table(self, upto: int | None = None) -> DataFrame | None:
+        base = self._base()
+        if upto is not None and base is not None and base > upto:
+            base = None  # a replayed batch older than the newest base reads the deltas alone
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.bases}/upto={base}").select(*self.columns))
+        try:
+            d = self.spark.read.parquet(self.deltas)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            d = None
+        if d is not None:
+            if base is not None:
+                d = d.where(F.col("batch") > base)
+            if upto is not None:
+                d = d.where(F.col("batch") <= upto)
+            parts.append(d.select(*self.columns))
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return staging.latest_per_key(rows, self.feed.key, self.feed.order()).select(*self.columns)
+
     def table(self) -> DataFrame | None:
-        """The keyed table: newest valid delivery per key over every delta."""
-        cols = staging.CLIENT_KEYED_COLUMNS if self.feed.name == "client_events" else staging.SERVER_KEYED_COLUMNS
-        d = self._read(self.deltas, cols)
-        return None if d is None else staging.latest_per_key(d, self.feed.key, self.feed.order()).select(*cols)
+        """The keyed table: newest valid delivery per key over the base and later deltas."""
+        return self._table()
 
     def quarantine(self) -> DataFrame | None:
         return self._read(self.quarantine_path, staging.QUARANTINE_COLUMNS)
