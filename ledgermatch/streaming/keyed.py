@@ -6,10 +6,10 @@ as that batch's delta, and its rejects as that batch's quarantine slice.
 Both writes overwrite a folder named by the batch id, so a batch replayed
 after a crash rewrites the same files: no key is lost or doubled and no
 quarantine row is written twice.  The keyed table is the newest delivery per
-key over the latest compacted base and the deltas after it; because "newest"
-is decided by received_at and
-batch_file, the result does not depend on the order batches arrive in, and a
-late row of any age still wins when its delivery is newest.
+key over the latest compacted base and the deltas after it.  Because "newest"
+is decided by received_at and batch_file, the result does not depend on the
+order batches arrive in, and a late row of any age still wins when its
+delivery is newest.
 """
 
 from __future__ import annotations
