@@ -34,12 +34,16 @@ class Model:
         self.checkpoint_keyed = checkpoint_keyed
 
     def _pin(self, df: DataFrame) -> DataFrame:
+        """Write `df` once as parquet in the shared folder and read it back."""
         if not self.checkpoint_keyed:
             return df
+        import uuid
+
         from ledgermatch.session import shared_dir
 
-        shared_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        path = f"{shared_dir(df.sparkSession)}/ledgermatch/pinned-{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # loading -------------------------------------------------------------
     @cached_property
