@@ -19,7 +19,11 @@ BUILDING_BLOCKS = {"client_flat", "client_checked", "server_flat", "server_check
 
 @cache
 def _source(name: str) -> tuple[tuple[str, ...], str]:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return parse_source((SQL_DIR / f"{name}.sql").read_text())
+
+
+def parse_source(text: str) -> tuple[tuple[str, ...], str]:
+    """The `-- needs:` relations of a SQL file and its body."""
     needs: tuple[str, ...] = ()
     body = []
     for line in text.splitlines():
@@ -40,10 +44,16 @@ def _order(name: str, seen: dict[str, None]) -> None:
 
 def query(name: str) -> str:
     """The complete SQL of `name`, with every relation it needs as a CTE."""
+    needs, body = _source(name)
+    return compose(body, needs)
+
+
+def compose(body: str, needs) -> str:
+    """Prefix `body` with every relation in `needs`, and theirs, as CTEs."""
     order: dict[str, None] = {}
-    _order(name, order)
-    deps = [n for n in order if n != name]
-    _, body = _source(name)
+    for n in needs:
+        _order(n, order)
+    deps = list(order)
     if not deps:
         return body
     ctes = ",\n".join(f"{d} as (\n{_source(d)[1]}\n)" for d in deps)
