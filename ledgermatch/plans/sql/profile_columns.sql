@@ -26,6 +26,8 @@ with c as (
 )
 select table_name, column_name, count(*) as "rows", count(*) filter (where k is null) as nulls,
     count(distinct k) as distinct_values,
-    coalesce(cast(min(n) as varchar), cast(min(t) as varchar), min(s)) as min_value,
-    coalesce(cast(max(n) as varchar), cast(max(t) as varchar), max(s)) as max_value
+    coalesce(regexp_replace(regexp_replace(cast(cast(cast(min(n) as varchar) as decimal(38, 18)) as varchar), '(\.\d*?)0+$', '\1'), '\.$', ''),
+             cast(min(t) as varchar), min(s)) as min_value,
+    coalesce(regexp_replace(regexp_replace(cast(cast(cast(max(n) as varchar) as decimal(38, 18)) as varchar), '(\.\d*?)0+$', '\1'), '\.$', ''),
+             cast(max(t) as varchar), max(s)) as max_value
 from c group by table_name, column_name

@@ -75,3 +75,18 @@ def test_partitioning_does_not_change_results(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a, key=repr) == sorted(b, key=repr)
+
+
+def test_profile_formats_numbers_and_times_as_plain_text(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame(
+        [(5.0, dt.datetime(2024, 3, 1, 10, 0, 0), "b"), (12.5, dt.datetime(2024, 3, 1, 10, 0, 0, 250000), None), (None, None, "A")],
+        "amount double, ts timestamp_ntz, label string",
+    )
+    rows = {r.column_name: r for r in profiling.profile_columns({"t": df}).collect()}
+    assert (rows["amount"].min_value, rows["amount"].max_value, rows["amount"].nulls) == ("5", "12.5", 1)
+    assert (rows["ts"].min_value, rows["ts"].max_value) == ("2024-03-01 10:00:00", "2024-03-01 10:00:00.25")
+    # byte order: upper case sorts before lower case
+    assert (rows["label"].min_value, rows["label"].max_value, rows["label"].distinct_values) == ("A", "b", 2)
+    assert {r.rows for r in rows.values()} == {3}
