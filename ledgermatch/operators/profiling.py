@@ -365,21 +365,32 @@ def revenue_by_weekday(dates: DataFrame, summary: DataFrame) -> DataFrame:
 
 
 def revenue_by_channel(recon: DataFrame, users: DataFrame, traffic_sources: DataFrame) -> DataFrame:
-    """Confirmed, failed-intent and unattributed revenue by the payer's primary channel."""
+    """Confirmed, failed-intent and unattributed revenue by the payer's primary channel.
+
+    Facts are first reduced to one row per payer, so the join to the user
+    dimension sees one row per key on both sides; a monitoring account with
+    a third of all payments cannot overload one join task.
+    """
     from ledgermatch.sources.lookups import bounded_broadcast
 
-    chan = users.select("user_id", F.col("primary_traffic_source").alias("traffic_source")).join(
-        bounded_broadcast(traffic_sources.select("traffic_source", "channel_type")), "traffic_source", "left"
-    )
     s = F.col("reconciliation_status")
-    j = recon.join(chan.select("user_id", "channel_type"), "user_id", "left")
-    agg = j.groupBy("channel_type").agg(
-        F.count_distinct("user_id").alias("payers"),
-        F.count(F.lit(1)).alias("tx_count"),
+    per_user = recon.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
         sum_money("server_amount", s == "confirmed_revenue").alias("_c"),
         sum_money("intent_value", s == "intent_but_failed").alias("_f"),
         sum_money("server_amount", s == "unattributed_server_tx").alias("_u"),
     )
+    chan = users.select("user_id", F.col("primary_traffic_source").alias("traffic_source")).join(
+        bounded_broadcast(traffic_sources.select("traffic_source", "channel_type")), "traffic_source", "left"
+    )
+    j = per_user.join(chan.select("user_id", "channel_type"), "user_id", "left")
+    agg = j.groupBy("channel_type").agg(
+        F.count(F.lit(1)).alias("payers"),
+        F.sum("_n").cast("long").alias("tx_count"),
+        F.sum("_c").alias("_c"),
+        F.sum("_f").alias("_f"),
+        F.sum("_u").alias("_u"),
+    )
     return agg.select(
         "channel_type",
         "payers",
