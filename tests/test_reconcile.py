@@ -114,3 +114,15 @@ def test_link_is_the_same_with_a_shuffled_join(spark, small):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(a, key=repr) == sorted(b, key=repr)
     assert len(a) == len({r.tx_id for r in a})
+
+
+def test_ties_at_the_top_k_cut_resolve_by_id(spark):
+    # Five failed intents of the same amount; only the three smallest ids make the cut.
+    m = _model(
+        spark,
+        [client_row(f"a{i}", name="purchase_intent", value="50.00") for i in range(5)],
+        [server_row(f"tx_{i}", status="failed", amount="50.00", ext_id=f"a{i}") for i in (4, 2, 0, 3, 1)],
+    )
+    facts = m.fct_reconciliation.repartition(5)
+    assert [r.tx_id for r in reports.failed_intents(facts, 3).collect()] == ["tx_0", "tx_1", "tx_2"]
+    assert [r.tx_id for r in reports.top_anomalies(facts, 2).collect()] == ["tx_0", "tx_1"]
