@@ -82,3 +82,12 @@ def test_materialize_views_and_tables(spark):
     materialize(spark.range(3), "three_rows", "table", b)
     b.commit()
     assert wh.read("three_rows").count() == 3
+
+
+def test_command_line_lists_and_runs_queries(spark, small, capsys):
+    from ledgermatch.__main__ import available, main
+
+    names = available()
+    assert "fct_revenue_summary" in names and "model" not in names
+    assert main(["net_impact", small, "--show", "1"]) == 0
+    assert "net_server_surplus" in capsys.readouterr().out
