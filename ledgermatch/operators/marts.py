@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import cents, mean_money, money, ratio_half_up, sum_money
+from ledgermatch.functions.money import cents, mean_money, ratio_half_up, sum_money
 from ledgermatch.sources.lookups import bounded_broadcast
 
 PAGE_VIEW, ADD_TO_CART, PURCHASE_INTENT = "page_view", "add_to_cart", "purchase_intent"

@@ -146,12 +146,12 @@ def conversions_without_intent(journey: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _gap_measures(prefix_confirmed: bool = False):
+def _gap_measures(with_confirmed: bool = False):
     status = F.col("reconciliation_status")
     over = sum_money("intent_value", status == "intent_but_failed")
     under = sum_money("server_amount", status == "unattributed_server_tx")
     cols = [over.alias("_over"), under.alias("_under")]
-    if prefix_confirmed:
+    if with_confirmed:
         cols.append(sum_money("server_amount", status == "confirmed_revenue").alias("_confirmed"))
     return cols
 

@@ -197,12 +197,21 @@ def quarantine_rejects(raw_client_events: DataFrame, raw_server_logs: DataFrame)
 
 
 def stamp_load(df: DataFrame, load_id: str, key_columns: list[str] | None = None) -> DataFrame:
-    """Add lineage: the load id, the source file and a hash of the row's values."""
+    """Add lineage: the load id, the source file and a hash of the row's values.
+
+    The source file comes from the file source's hidden `_metadata` column;
+    frames not read from files get NULL.
+    """
     cols = key_columns or df.columns
+    try:
+        df.select("_metadata.file_path")
+        source = F.col("_metadata.file_path")
+    except Exception:  # not a file-based relation
+        source = F.lit(None).cast("string")
     return df.select(
         "*",
         F.lit(load_id).alias("_load_id"),
-        F.col("_metadata.file_path").alias("_source_file") if "_metadata" in df.columns else F.input_file_name().alias("_source_file"),
+        source.alias("_source_file"),
         F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("_row_hash"),
     )
 

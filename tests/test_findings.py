@@ -1,4 +1,3 @@
-import pytest
 
 from ledgermatch.operators import findings
 

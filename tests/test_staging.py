@@ -1,4 +1,3 @@
-import datetime as dt
 
 from ledgermatch.operators import staging
 from ledgermatch.plans.model import Model
