@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the public byte-level vocabularies with 50,000 merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words encoded together; a task with more takes several turns.
-WORDS = 400_000
+#: Characters of text that a task encodes together, and pieces of text that it remembers for the next ones.
+CHARACTERS, WORDS = 8_000_000, 1_000_000
 
 
 def read_merges(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -46,56 +47,64 @@ def replay(words: list[bytes], merges: tuple) -> list[bytes]:
     after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
     after[np.cumsum(size) - 1] = n  # n ends a word
     before[np.cumsum(size) - size] = n
-    alive = np.ones(n, bool)
-
-    def result(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The token that each pair merges into, or -1."""
-        code = left << 32 | right
-        at = np.minimum(np.searchsorted(pairs, code), len(pairs) - 1)
-        return np.where(pairs[at] == code, merged[at], -1)
-
+    makes = np.full(n, -1)  # what the pair that begins here merges into
     index: dict[int, list[np.ndarray]] = {}
     queue: list[int] = []
 
     def enter(places: np.ndarray) -> None:
-        """Add the pairs that begin at these places to the index."""
-        places = places[after[places] < n]
-        made = result(token[places], token[after[places]])
-        places, made = places[made >= 0], made[made >= 0]
-        order = np.argsort(made, kind="stable")
-        places, made = places[order], made[order]
-        cut = np.flatnonzero(np.diff(made, prepend=-1))
-        for rank, group in zip(made[cut].tolist(), np.split(places, cut[1:])):
-            if rank not in index:
-                index[rank] = []
+        """Look up the pairs that begin at these places and add them to the index."""
+        follow = after[places]
+        inner = follow < n
+        makes[places[~inner]] = -1
+        places, code = places[inner], token[places[inner]] << 32 | token[follow[inner]]
+        at = np.searchsorted(pairs, code)
+        at[at == len(pairs)] = 0
+        made = np.where(pairs[at] == code, merged[at], -1)
+        makes[places] = made
+        add(places[made >= 0], made[made >= 0])
+
+    def add(places: np.ndarray, made: np.ndarray) -> None:
+        if not len(places):
+            return
+        joint = np.sort(made << 32 | places)
+        made, places = joint >> 32, joint & 0xFFFFFFFF
+        cut = np.flatnonzero(made[1:] != made[:-1]) + 1
+        bounds = [0, *cut.tolist(), len(made)]
+        for a, b in zip(bounds, bounds[1:]):
+            rank = int(made[a])
+            if rank in index:
+                index[rank].append(places[a:b])
+            else:
+                index[rank] = [places[a:b]]
                 heapq.heappush(queue, rank)
-            index[rank].append(group)
 
     enter(np.arange(n))
     while queue:
         rank = heapq.heappop(queue)
-        at = np.unique(np.concatenate(index.pop(rank)))
-        at = at[alive[at]]
-        at = at[after[at] < n]
-        at = at[result(token[at], token[after[at]]) == rank]
+        groups = index.pop(rank)
+        at = np.unique(np.concatenate(groups)) if len(groups) > 1 else groups[0]
+        at = at[makes[at] == rank]
         if not len(at):
             continue
-        first = np.concatenate([[True], word[at[1:]] != word[at[:-1]]])
-        later, at = at[~first], at[first]  # one merge a word at a time, leftmost first
+        again = word[at[1:]] == word[at[:-1]]
+        if again.any():  # one merge a word at a time, leftmost first
+            add(at[1:][again], makes[at[1:][again]])
+            at = at[np.concatenate([[True], ~again])]
         gone = after[at]
         token[at] = rank
-        alive[gone] = False
-        after[at] = after[gone]
-        inner = at[after[at] < n]
-        before[after[inner]] = inner
+        token[gone] = makes[gone] = -1
+        after[at] = follow = after[gone]
+        inner = follow < n
+        before[follow[inner]] = at[inner]
         left = before[at]
-        enter(np.concatenate([at, left[left < n], later]))
+        enter(np.concatenate([at, left[left < n]]))
+    alive = token >= 0
     cut = np.concatenate([[0], np.cumsum(np.bincount(word[alive], minlength=len(words)))]) * 4
     data = token[alive].astype("<u4").tobytes()
     return [data[a:b] for a, b in zip(cut[:-1].tolist(), cut[1:].tolist())]
 
 
-def encode(docs: DataFrame, path: str | None = None, pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id, n_tokens and ids (little-endian unsigned 32-bit integers) of every whole text.
 
     Special tokens are ordinary text.  A null or empty text has no tokens.  path is a
@@ -103,36 +112,50 @@ def encode(docs: DataFrame, path: str | None = None, pattern: str = PATTERN) ->
     tables, whose size the vocabulary fixes, go to every executor.
     """
     merges = docs.sparkSession.sparkContext.broadcast(read_merges(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    # A match never reaches over a space that stands before anything but white space.  So a text
+    # without other spaces can be cut at its spaces, and each distinct piece is matched once.
+    wide = re.compile(r" (?:\s|$)").search
 
     def run(batches):
-        split, known = regex.compile(pattern).findall, {}
+        match = regex.compile(PATTERN).findall
+        pieces: dict[str, bytes] = {}
+        known: dict[str, bytes] = {}
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            at = 0
-            while at < len(texts):
-                parts, new, first = [], {}, at
-                while at < len(texts) and (first == at or len(new) < WORDS // 4) and sum(map(len, parts)) < 2_000_000:
-                    parts.append(split(texts[at] or ""))
-                    new.update(dict.fromkeys(w for w in set(parts[-1]) if w not in known))
-                    at += 1
-                if new:
-                    known.update(zip(new, replay([w.encode("utf-8", "replace") for w in new], merges.value)))
-                ids = [b"".join(map(known.__getitem__, p)) for p in parts]
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(first, at - first), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())})
-                if len(known) > WORDS:
-                    known = {}
+            parts, size, first = [], 0, 0
+            for k, text in enumerate(batch["text"].to_pylist()):
+                text = text or ""
+                parts.append([text] if wide(text) else text.split(" "))
+                size += len(text)
+                if size > CHARACTERS or k == len(batch) - 1:
+                    if len(pieces) > WORDS:
+                        pieces, known = {}, {}
+                    new = {x: match(" " + x) for x in set().union(*(p[1:] for p in parts)) - pieces.keys()}
+                    heads = [match(p[0]) for p in parts]
+                    words = list(set().union(*new.values(), *heads) - known.keys())
+                    if words:
+                        known.update(zip(words, replay([w.encode("utf-8", "replace") for w in words], merges.value)))
+                    pieces.update((x, b"".join([known[w] for w in found])) for x, found in new.items())
+                    ids = [b"".join([*map(known.__getitem__, h), *map(pieces.__getitem__, p[1:])]) for h, p in zip(heads, parts)]
+                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].slice(first, len(ids)), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "ids": pa.array(ids, pa.binary())})
+                    parts, size, first = [], 0, k + 1
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     """The given rows with `decoded`, the bytes that their ids stand for; null ids give no bytes."""
-    merges = encoded.sparkSession.sparkContext.broadcast(read_merges(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))[0])
+    tokens = encoded.sparkSession.sparkContext.broadcast(read_merges(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))[0])
 
     def run(batches):
-        tokens = merges.value
+        size = np.array([len(t) for t in tokens.value])
+        start, pool = np.cumsum(size) - size, np.frombuffer(b"".join(tokens.value), np.uint8)
         for batch in batches:
-            decoded = [b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in batch["ids"].to_pylist()]
+            decoded = []
+            for x in batch["ids"].to_pylist():
+                ids = np.frombuffer(x or b"", "<u4")
+                own = size[ids]
+                to = np.cumsum(own)
+                decoded.append(pool[np.repeat(start[ids] - to + own, own) + np.arange(to[-1] if len(to) else 0)].tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in encoded.schema)}, decoded binary")
