@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: The split pattern of the public byte-level vocabularies with 50,000 merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that a task encodes together, and pieces of text that it remembers for the next ones.
-CHARACTERS, WORDS = 8_000_000, 1_000_000
+CHARACTERS, WORDS = 3_000_000, 250_000
 
 
 def read_merges(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -42,9 +42,9 @@ def replay(words: list[bytes], merges: tuple) -> list[bytes]:
     _, single, pairs, merged = merges
     size = np.array([len(w) for w in words])
     token = single[np.frombuffer(b"".join(words), np.uint8)]
-    word = np.repeat(np.arange(len(words)), size)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), size)
     n = len(token)
-    after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+    after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
     after[np.cumsum(size) - 1] = n  # n ends a word
     before[np.cumsum(size) - size] = n
     makes = np.full(n, -1)  # what the pair that begins here merges into

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.session import shared_dir
 
-def settled(df: DataFrame) -> DataFrame:
-    """The frame as written to the cluster's checkpoint folder, free of its lineage.
 
-    The folder is spark.checkpoint.dir; only a session without one, as on a laptop,
-    gets a temporary folder.
-    """
+def settled(df: DataFrame) -> DataFrame:
+    """The frame as written to the cluster's shared checkpoint folder, free of its lineage."""
     sc = df.sparkSession.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint()
 
 
