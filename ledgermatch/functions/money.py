@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 # Scale 8 keeps float noise such as 129.99000000000001 out of cent-level
 # results while staying exact for any amount written to the cent.
-MONEY_TYPE = "decimal(28,8)"
+# 28 digits before the point hold every amount that passes validation.
+MONEY_TYPE = "decimal(36,8)"
+
+
+# Whole numbers in ratios, such as cents.
+WHOLE_TYPE = "decimal(30,0)"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,12 +54,12 @@ def mean_money(c: Column | str, when: Column | None = None) -> Column:
 
 def whole_cents(c: Column | str) -> Column:
     """An exact decimal amount as a whole number of cents, rounded half up."""
-    return (F.round(_col(c), 2) * 100).cast("long")
+    return (F.round(_col(c), 2) * 100).cast(WHOLE_TYPE)
 
 
 def _floor_div(a: Column, b: Column) -> Column:
-    """Floor division of non-negative longs, exact below 2**53."""
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    """Floor division of non-negative whole decimals; without the rest, the quotient is exact."""
+    return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
 def ratio_half_up(num: Column | str, den: Column | str, places: int) -> Column:
@@ -63,7 +68,7 @@ def ratio_half_up(num: Column | str, den: Column | str, places: int) -> Column:
     Uses integer arithmetic, floor((2 * num * 10^p + den) / (2 * den)), so the
     rounding is exact rather than subject to binary fractions.
     """
-    num, den = _col(num).cast("long"), _col(den).cast("long")
+    num, den = _col(num).cast(WHOLE_TYPE), _col(den).cast(WHOLE_TYPE)
     scale = 10**places
-    q = _floor_div(num * (2 * scale) + den, den * 2)
+    q = _floor_div((num * F.lit(2 * scale) + den).cast("decimal(38,0)"), (den * F.lit(2)).cast("decimal(38,0)"))
     return F.when(den > 0, q.cast("double") / float(scale))

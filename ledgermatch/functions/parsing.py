@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A finite decimal number written plainly: 12, 12.5, -3.25, 129.99000000000001.
 DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?$"
 
+# Amounts from here on are no money but damaged text; they fail validation.
+TOO_LARGE = 1e24
+
 
 # ISO-8601 date-time with a mandatory zone and an optional fraction; XXX
 # accepts 'Z' or an offset written +HH:MM / -HH:MM.
@@ -29,14 +32,24 @@ def iso_instant_utc(ts: Column) -> Column:
     the result does not depend on spark.sql.session.timeZone.
     """
     instant = F.try_to_timestamp(ts, F.lit(ISO_INSTANT_FORMAT))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+    return utc_wall_time(instant)
 
 
 def decimal_or_null(text: Column) -> Column:
-    """A plainly written finite decimal number as a double; NULL otherwise."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """A plainly written decimal number below TOO_LARGE as a double; NULL otherwise."""
+    return F.when(is_decimal_text(text), text.try_cast("double"))
 
 
 def is_decimal_text(text: Column) -> Column:
-    """True when the text is a plainly written finite decimal number (NULL is false)."""
-    return F.coalesce(text.rlike(DECIMAL_TEXT), F.lit(False))
+    """True when the text is a plainly written decimal number below TOO_LARGE (NULL is false)."""
+    return F.coalesce(text.rlike(DECIMAL_TEXT) & (F.abs(text.try_cast("double")) < TOO_LARGE), F.lit(False))
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """The UTC wall time of a TIMESTAMP as TIMESTAMP_NTZ, whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))
+
+
+def minute_number(wall: Column) -> Column:
+    """Whole minutes from 1970 to a TIMESTAMP_NTZ; Spark's date_trunc would go through the session time zone."""
+    return F.unix_date(F.to_date(wall)).cast("long") * 1440 + F.hour(wall) * 60 + F.minute(wall)

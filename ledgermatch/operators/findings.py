@@ -4,8 +4,8 @@ gather SQL evidence read-only, merge verdicts and tally them.
 Replies live in a table `responses(run_id, position, text)`: position 0 is
 the findings reply, position n the verdict on finding n.  JSON recovery runs
 JVM-side on Spark's VARIANT type.  Strictness comes from parsing the
-candidate wrapped in brackets and requiring exactly one element, because a
-plain parse accepts trailing text ('5 findings: [...]' would parse as 5).
+candidate in brackets before a marker and requiring just these two elements,
+because a plain parse accepts trailing text ('5 findings: [...]' would be 5).
 """
 
 from __future__ import annotations
@@ -27,11 +27,16 @@ def _strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+# Follows the text inside the brackets; if it is not the second and last element, the text held more than one value.
+_END = "end of text"
+
+
 def strict_json(text: Column) -> Column:
     """VARIANT of `text` when the whole text is exactly one JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     arr = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(arr) == 1, F.element_at(arr, 1))
+    whole = (F.size(arr) == 2) & (F.try_variant_get(F.get(arr, F.lit(1)), "$", "string") == _END)
+    return F.when(whole, F.get(arr, F.lit(0)))
 
 
 def _span(text: Column, open_ch: str, close_ch: str) -> Column:
@@ -170,10 +175,9 @@ def verdict_tally(verified: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 # evidence --------------------------------------------------------------------------
+_RELATION = re.compile(r"'?UnresolvedRelation \[([^\]]*)\]")
 _QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.S)
-_TABLE_REF = re.compile(r"\b(?:from|join)\s+([A-Za-z_][\w.]*)", re.I)
-_FORBIDDEN_CALL = re.compile(r"\b(reflect|try_reflect|java_method)\s*\(", re.I)
-_PATH_TABLE = re.compile(r"\b(?:from|join)\s+\w+\s*\.\s*`", re.I)
+_FORBIDDEN_CALL = re.compile(r"\b(reflect|try_reflect|java_method)`?\s*\(", re.I)
 
 
 def normalize_query(sql: str | None) -> str:
@@ -187,8 +191,9 @@ def normalize_query(sql: str | None) -> str:
 def guard_query(spark: SparkSession, sql: str | None, allowed_tables) -> str | None:
     """Why `sql` may not run read-only against `allowed_tables`, or None when it may.
 
-    Only a single statement whose first word is SELECT passes.  This guards
-    against mistakes in model-written queries; it is not a sandbox.
+    Only a single statement whose first word is SELECT passes.  The tables it reads
+    are taken from Spark's own parse of it, subqueries included, so quoting, commas
+    and functions with FROM in their arguments are read as Spark reads them.
     """
     q = normalize_query(sql)
     if not re.match(r"(?is)^select\b", q):
@@ -196,27 +201,26 @@ def guard_query(spark: SparkSession, sql: str | None, allowed_tables) -> str | N
     bare = _QUOTED.sub(" ", q)
     if ";" in bare:
         return "rejected: more than one statement"
-    if _FORBIDDEN_CALL.search(bare) or _PATH_TABLE.search(q):
-        return "rejected: reflection and direct file access are not allowed"
-    allowed = {t.lower() for t in allowed_tables}
-    for name in _TABLE_REF.findall(bare):
-        if name.lower() not in allowed:
-            return f"unknown table: {name}"
+    if _FORBIDDEN_CALL.search(q):
+        return "rejected: reflection is not allowed"
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(q)
-        kind = plan.getClass().getSimpleName()
-        if kind.endswith("Command") or "Insert" in kind or kind.endswith("Statement"):
-            return f"rejected: {kind} is not a query"
-    except AttributeError:
-        pass
+        kind, tree = plan.getClass().getSimpleName(), plan.toString()
     except Exception as exc:  # a parse error is an evidence failure, not a job failure
-        return _first_line(exc)
+        return _message(exc)
+    if kind.endswith("Command") or "Insert" in kind or kind.endswith("Statement"):
+        return f"rejected: {kind} is not a query"
+    if "ScriptTransformation" in tree:
+        return "rejected: scripts are not allowed"
+    allowed = {t.lower() for t in allowed_tables}
+    for name in _RELATION.findall(tree):
+        if name.lower() not in allowed:
+            return f"unknown table: {name}"
     return None
 
 
-def _first_line(exc: Exception) -> str:
-    msg = str(exc).strip() or type(exc).__name__
-    return msg.splitlines()[0][:1000]
+def _message(exc: Exception) -> str:
+    return str(exc).strip() or type(exc).__name__
 
 
 EVIDENCE_SCHEMA = StructType(
@@ -242,12 +246,12 @@ def run_query(spark: SparkSession, sql: str, allowed_tables, max_rows: int = MAX
         rows = [
             r[0]
             for r in df.limit(max_rows)
-            .select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols]), {"ignoreNullFields": "false"}))
+            .select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
             .collect()
         ]
         return (True, None, len(rows), cols, rows)
     except Exception as exc:  # a failing query is recorded as evidence, not raised
-        return (False, _first_line(exc), 0, [], [])
+        return (False, _message(exc), 0, [], [])
 
 
 def collect_evidence(

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import cents, mean_money, ratio_half_up, sum_money
-from ledgermatch.sources.lookups import bounded_broadcast
 
 PAGE_VIEW, ADD_TO_CART, PURCHASE_INTENT = "page_view", "add_to_cart", "purchase_intent"
 
@@ -24,10 +23,10 @@ def int_events_enriched(events: DataFrame, event_types: DataFrame, traffic_sourc
     """Staged events with funnel stage/order and channel/paid flag attached.
 
     Exact, case-sensitive matches; unknown or NULL keys give NULL attributes.
-    Both lookups are small and size-checked, so they are broadcast.
+    Both lookups are small, so Spark broadcasts them by their size.
     """
-    et = bounded_broadcast(event_types.select("event_name", "funnel_stage", "funnel_order"))
-    ts = bounded_broadcast(traffic_sources.select("traffic_source", "channel_type", "is_paid"))
+    et = event_types.select("event_name", "funnel_stage", "funnel_order")
+    ts = traffic_sources.select("traffic_source", "channel_type", "is_paid")
     return events.join(et, "event_name", "left").join(ts, "traffic_source", "left").select(
         "event_id",
         "event_timestamp",

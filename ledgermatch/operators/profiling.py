@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import cents, money, ratio_half_up, sum_money, whole_cents
+from ledgermatch.functions.money import MONEY_TYPE, cents, money, ratio_half_up, sum_money, whole_cents
+from ledgermatch.functions.parsing import minute_number, utc_wall_time
 
 PROPERTIES = ["url", "source", "product_id", "value", "currency", "discount_code", "referrer"]
 DROPPED_PROPERTIES = ["currency", "discount_code", "referrer"]
@@ -193,7 +194,7 @@ def daily_concentration(recon: DataFrame) -> DataFrame:
 
 def explain_discrepancy(recon: DataFrame, target: float = 200.00, k: int = 5) -> DataFrame:
     """Failed intents whose value is closest to a reported discrepancy."""
-    dist = F.abs(money("intent_value") - F.lit(str(target)).cast("decimal(28,8)"))
+    dist = F.abs(money("intent_value") - F.lit(str(target)).cast(MONEY_TYPE))
     return (
         recon.where((F.col("reconciliation_status") == "intent_but_failed") & F.col("intent_value").isNotNull())
         .select("tx_id", "ext_id", "user_id", "report_date", "intent_value", dist.alias("_dist"))
@@ -284,7 +285,8 @@ def funnel_dropoff(journey: DataFrame) -> DataFrame:
 
 def _plain_number_text(c: F.Column) -> F.Column:
     """A number as plain decimal text: no exponent, no trailing zeros."""
-    d = c.cast("string").try_cast("decimal(38,18)").cast("string")
+    text = c.cast("string")
+    d = F.coalesce(text.try_cast("decimal(38,18)").cast("string"), text.try_cast("decimal(38,4)").cast("string"), text)
     return F.regexp_replace(F.regexp_replace(d, r"(\.\d*?)0+$", "$1"), r"\.$", "")
 
 
@@ -371,7 +373,6 @@ def revenue_by_channel(recon: DataFrame, users: DataFrame, traffic_sources: Data
     dimension sees one row per key on both sides; a monitoring account with
     a third of all payments cannot overload one join task.
     """
-    from ledgermatch.sources.lookups import bounded_broadcast
 
     s = F.col("reconciliation_status")
     per_user = recon.groupBy("user_id").agg(
@@ -381,7 +382,7 @@ def revenue_by_channel(recon: DataFrame, users: DataFrame, traffic_sources: Data
         sum_money("server_amount", s == "unattributed_server_tx").alias("_u"),
     )
     chan = users.select("user_id", F.col("primary_traffic_source").alias("traffic_source")).join(
-        bounded_broadcast(traffic_sources.select("traffic_source", "channel_type")), "traffic_source", "left"
+        traffic_sources.select("traffic_source", "channel_type"), "traffic_source", "left"
     )
     j = per_user.join(chan.select("user_id", "channel_type"), "user_id", "left")
     agg = j.groupBy("channel_type").agg(
@@ -405,7 +406,7 @@ def attribution_rate_by_hour(txns: DataFrame) -> DataFrame:
     """Share of payments carrying a client link per UTC hour."""
     linked = F.col("ext_id").isNotNull()
     completed = F.col("status") == "completed"
-    agg = txns.groupBy(F.date_trunc("hour", "tx_timestamp").cast("timestamp_ntz").alias("hour_start")).agg(
+    agg = txns.groupBy(F.timestamp_add("HOUR", F.hour("tx_timestamp").cast("long"), F.to_date("tx_timestamp").cast("timestamp_ntz")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if(linked).alias("linked"),
         sum_money("amount", completed).alias("_c"),
@@ -456,8 +457,9 @@ def late_delivery_profile(client_flat: DataFrame, server_flat: DataFrame, late_a
     and how many report days the late rows belong to (days a rebuild must revisit)."""
     parts = []
     for feed, flat, ts in (("client_events", client_flat, "event_timestamp"), ("server_logs", server_flat, "tx_timestamp")):
-        received = F.col("received_at").cast("timestamp_ntz")
-        delay_us = F.timestamp_diff("MICROSECOND", F.col(ts), received)
+        received = utc_wall_time(F.col("received_at"))
+        # a day-time interval between two wall times, in microseconds through the epoch
+        delay_us = F.unix_micros("received_at") - minute_number(F.col(ts)) * 60_000_000 - (F.date_format(ts, "ss.SSSSSS").cast("decimal(8,6)") * 1_000_000).cast("long")
         late = delay_us > late_after_minutes * 60_000_000
         agg = (
             flat.where(F.col("reject_reason").isNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import money
+from ledgermatch.functions.money import MONEY_TYPE, money
 
 EVENT_NAMES = ["page_view", "add_to_cart", "purchase_intent"]
 PAYMENT_STATUSES = ["completed", "failed"]
@@ -56,7 +56,7 @@ def dangling_links(recon: DataFrame) -> DataFrame:
 
 def amount_drift(recon: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Confirmed payments whose |amount_delta| is strictly above `tolerance`, compared in decimals."""
-    tol = F.lit(str(tolerance)).cast("decimal(28,8)")
+    tol = F.lit(str(tolerance)).cast(MONEY_TYPE)
     return recon.where(
         (F.col("reconciliation_status") == "confirmed_revenue") & (F.abs(money("amount_delta")) > tol)
     ).select("tx_id", "ext_id", "server_amount", "intent_value", "amount_delta")

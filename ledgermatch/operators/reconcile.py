@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import cents, money
+from ledgermatch.functions.money import MONEY_TYPE, cents, money
+from ledgermatch.functions.parsing import minute_number
 
 FACT_COLUMNS = [
     "tx_id",
@@ -84,7 +85,7 @@ def classify(ext_id: Column, status: Column) -> Column:
 
 def amount_delta(server_amount: Column, intent_value: Column) -> Column:
     """server_amount - coalesce(intent_value, 0), exact, half up to cents."""
-    return cents(money(server_amount) - F.coalesce(money(intent_value), F.lit(0).cast("decimal(28,8)")))
+    return cents(money(server_amount) - F.coalesce(money(intent_value), F.lit(0).cast(MONEY_TYPE)))
 
 
 def causal_order(tx_ts: Column, client_ts: Column) -> Column:
@@ -94,7 +95,7 @@ def causal_order(tx_ts: Column, client_ts: Column) -> Column:
 
 def settlement_lag(client_ts: Column, tx_ts: Column) -> Column:
     """Signed count of minute boundaries crossed from intent to payment."""
-    return F.timestamp_diff("MINUTE", F.date_trunc("minute", client_ts), F.date_trunc("minute", tx_ts)).cast("long")
+    return minute_number(tx_ts) - minute_number(client_ts)
 
 
 def fct_reconciliation(stg_server_logs: DataFrame, stg_client_events: DataFrame) -> DataFrame:

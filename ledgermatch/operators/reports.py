@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import cents, money, sum_money
+from ledgermatch.functions.money import MONEY_TYPE, cents, money, sum_money
 
 DATE_TEXT = "yyyy-MM-dd"
 
@@ -47,7 +47,7 @@ def top_anomalies(recon: DataFrame, k: int = 25) -> DataFrame:
             "ext_id",
             "status",
             cents(money("server_amount")).alias("server_amount"),
-            cents(F.coalesce(money("intent_value"), F.lit(0).cast("decimal(28,8)"))).alias("intent_value"),
+            cents(F.coalesce(money("intent_value"), F.lit(0).cast(MONEY_TYPE))).alias("intent_value"),
             cents(money("amount_delta")).alias("amount_delta"),
             "reconciliation_status",
             _date_text("report_date").alias("report_date"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermatch.functions.parsing import decimal_or_null, is_decimal_text, iso_instant_utc
 
@@ -64,7 +65,6 @@ def flatten_client_events(raw: DataFrame) -> DataFrame:
     whatever the event type; other payload fields are dropped.  A NULL
     properties gives four NULL columns.
     """
-    raw = cluster_by_key(raw, "event_id")
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("event_id").isNull(), "missing_event_id")
@@ -93,7 +93,6 @@ def flatten_server_logs(raw: DataFrame) -> DataFrame:
     Promotes meta.ext_id (NULL when meta is NULL); gateway and attempt are
     dropped.
     """
-    raw = cluster_by_key(raw, "tx_id")
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
         F.when(F.col("tx_id").isNull(), "missing_tx_id")
@@ -181,12 +180,12 @@ def server_order() -> list[str]:
 
 def stg_client_events(raw_client_events: DataFrame) -> DataFrame:
     """Staged client events: one clean typed row per event_id, lineage stripped."""
-    return keyed_client_events(flatten_client_events(raw_client_events)).drop("received_at", "batch_file")
+    return keyed_client_events(flatten_client_events(cluster_by_key(raw_client_events, "event_id"))).drop("received_at", "batch_file")
 
 
 def stg_server_logs(raw_server_logs: DataFrame) -> DataFrame:
     """Staged payments: one clean typed row per tx_id, ext_id nullable, lineage stripped."""
-    return keyed_server_logs(flatten_server_logs(raw_server_logs)).drop("received_at", "batch_file")
+    return keyed_server_logs(flatten_server_logs(cluster_by_key(raw_server_logs, "tx_id"))).drop("received_at", "batch_file")
 
 
 def quarantine_rejects(raw_client_events: DataFrame, raw_server_logs: DataFrame) -> DataFrame:
@@ -218,11 +217,20 @@ def stamp_load(df: DataFrame, load_id: str, key_columns: list[str] | None = None
 
 def conform_schema(df: DataFrame, schema) -> DataFrame:
     """Drop unknown fields and add absent ones as typed NULLs, keeping every row."""
-    present = set(df.columns)
-    out: list[Column] = []
-    for f in schema.fields:
-        out.append(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*out)
+    return df.select(*_conformed(lambda name: F.col(f"`{name}`"), df.schema, schema))
+
+
+def _conformed(field, given: StructType, wanted: StructType) -> list[Column]:
+    """The wanted fields by name, nested ones too; a plain cast would match nested fields by position."""
+    kinds = {f.name: f.dataType for f in given.fields}
+    out = []
+    for f in wanted.fields:
+        value = field(f.name) if f.name in kinds else F.lit(None)
+        if isinstance(f.dataType, StructType) and isinstance(kinds.get(f.name), StructType):
+            inner = F.struct(*_conformed(lambda name, whole=value: whole.getField(name), kinds[f.name], f.dataType))
+            value = F.when(value.isNotNull(), inner)
+        out.append(value.cast(f.dataType).alias(f.name))
+    return out
 
 
 def enforce_contract(df: DataFrame, required: list[str], types: dict[str, str] | None = None, on_error: str = "quarantine"):
@@ -241,9 +249,7 @@ def enforce_contract(df: DataFrame, required: list[str], types: dict[str, str] |
     cast = [F.col(c).try_cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns]
     checked = df.select(*cast, reason.alias("reject_reason"))
     if on_error == "raise":
-        first, rest = df.columns[0], df.columns[1:]
-        guard = F.when(
-            F.col("reject_reason").isNotNull(), F.raise_error(F.concat(F.lit("contract violated: "), F.col("reject_reason")))
-        ).otherwise(F.col(first))
-        return checked.select(guard.alias(first), *rest)
+        # a filter, so that no choice of columns can skip the check
+        broken = F.raise_error(F.concat(F.lit("contract violated: "), F.col("reject_reason"))).cast("boolean")
+        return checked.where(F.when(F.col("reject_reason").isNotNull(), broken).otherwise(True)).drop("reject_reason")
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason"), checked.where(F.col("reject_reason").isNotNull())

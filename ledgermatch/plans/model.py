@@ -58,13 +58,13 @@ class Model:
     def keyed_client_events(self) -> DataFrame:
         if self._keyed_client is not None:
             return self._keyed_client
-        return self._pin(staging.keyed_client_events(self.client_flat))
+        return self._pin(staging.keyed_client_events(staging.flatten_client_events(staging.cluster_by_key(self.raw.client_events, "event_id"))))
 
     @cached_property
     def keyed_server_logs(self) -> DataFrame:
         if self._keyed_server is not None:
             return self._keyed_server
-        return self._pin(staging.keyed_server_logs(self.server_flat))
+        return self._pin(staging.keyed_server_logs(staging.flatten_server_logs(staging.cluster_by_key(self.raw.server_logs, "tx_id"))))
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,8 +29,9 @@ def build_session(master: str | None = None, app: str = "ledgermatch", conf: dic
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written intermediate tables.
 
-    It is the cluster's spark.checkpoint.dir.  Only when none is set (a test
-    or a laptop session) do we create one and register it.
+    It is the cluster's spark.checkpoint.dir.  Only a session on one machine may
+    go without: it gets a temporary folder.  On a cluster that folder would be a
+    different one on every executor, so a missing setting is an error there.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -38,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             d = None
     if not d:
+        if not re.match(r"local(\[|$)", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="ledgermatch-")
         try:
             spark.sparkContext.setCheckpointDir(d)

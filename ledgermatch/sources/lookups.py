@@ -1,8 +1,6 @@
 """The two lookup tables: event name to funnel stage, traffic source to channel.
 
-Both are tiny and fixed in size, so joins against them are broadcast.  The
-broadcast is guarded: a lookup that has grown past the bound is joined with
-an ordinary shuffle instead.
+Both are tiny, so Spark broadcasts them in joins; the choice is left to it.
 """
 
 from __future__ import annotations
@@ -12,9 +10,6 @@ from pyspark.sql import functions as F
 
 from ledgermatch.sources import schemas
 
-# Largest lookup we are willing to ship to every executor.
-LOOKUP_BROADCAST_MAX_ROWS = 100_000
-
 
 def typed_event_types(df: DataFrame) -> DataFrame:
     return df.select(
@@ -42,9 +37,3 @@ def load_seeds(spark: SparkSession, event_types_path: str, traffic_sources_path:
         et = spark.read.schema(schemas.EVENT_TYPES).parquet(event_types_path)
         ts = spark.read.schema(schemas.TRAFFIC_SOURCES).parquet(traffic_sources_path)
     return typed_event_types(et), typed_traffic_sources(ts)
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after checking it has at most `max_rows` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.operators import staging
 from ledgermatch.sources import schemas
-from ledgermatch.sources.lookups import bounded_broadcast, load_seeds
+from ledgermatch.sources.lookups import load_seeds
 from ledgermatch.sources.tables import RawTables, read_json_records
 from ledgermatch.sources.warehouse import Warehouse, begin, materialize
 
@@ -53,7 +53,7 @@ def test_json_delivery_files_array_and_lines(spark):
     assert body.count() == 2 and body.where(F.col("meta").isNull()).count() == 1
 
 
-def test_seeds_from_csv_and_bounded_broadcast(spark):
+def test_seeds_from_csv(spark):
     d = tempfile.mkdtemp()
     with open(f"{d}/et.csv", "w") as f:
         f.write("event_name,description,funnel_stage,funnel_order\npage_view,viewed,awareness,1\n")
@@ -62,7 +62,6 @@ def test_seeds_from_csv_and_bounded_broadcast(spark):
     et, ts = load_seeds(spark, f"{d}/et.csv", f"{d}/ts.csv", fmt="csv")
     assert et.first().funnel_order == 1
     assert {r.traffic_source: r.is_paid for r in ts.collect()} == {"direct": False, "searchly": True}
-    assert bounded_broadcast(ts, max_rows=1) is ts
 
 
 def test_stamp_load_and_conform_schema(spark):
