@@ -19,6 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.vectors import return_memory
+
 #: The split pattern of the public byte-level vocabularies with 50,000 merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that a task encodes together, and pieces of text that it remembers for the next ones.
@@ -117,6 +119,7 @@ def encode(docs: DataFrame, path: str | None = None) -> DataFrame:
     wide = re.compile(r" (?:\s|$)").search
 
     def run(batches):
+        return_memory()
         match = regex.compile(PATTERN).findall
         pieces: dict[str, bytes] = {}
         known: dict[str, bytes] = {}
@@ -147,6 +150,7 @@ def decode(encoded: DataFrame, path: str | None = None) -> DataFrame:
     tokens = encoded.sparkSession.sparkContext.broadcast(read_merges(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))[0])
 
     def run(batches):
+        return_memory()
         size = np.array([len(t) for t in tokens.value])
         start, pool = np.cumsum(size) - size, np.frombuffer(b"".join(tokens.value), np.uint8)
         for batch in batches:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgermatch.llm.vectors import return_memory
+
 DIMENSIONS = 2048
 UNKNOWN = "und"
 #: Characters handled at once, which bounds a task's memory whatever the texts' length.
@@ -63,6 +65,7 @@ def profiles(texts: DataFrame) -> dict[str, np.ndarray]:
     """A unit vector per language from rows of (text, lang); every task bundles its own rows first."""
 
     def bundle(batches):
+        return_memory()
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch):
@@ -94,6 +97,7 @@ def predict(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
     names, matrix = [*known, UNKNOWN], np.stack([*known.values(), np.zeros(DIMENSIONS)]).T
 
     def label(batches):
+        return_memory()
         for batch in batches:
             for part in slices(batch):
                 letters, joint, row = triples([x or "" for x in part["text"].to_pylist()])

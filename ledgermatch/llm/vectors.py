@@ -7,6 +7,9 @@ hashed content, so equal content has equal fingerprints on every executor.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,17 +23,21 @@ STEP = U64(0xD6E8FEB86659FD93)
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
-_powers: dict[int, np.ndarray] = {}
+def return_memory() -> None:
+    """Have large arrays go back to the system once they are freed.
+
+    Python workers outlive their tasks, and the C library would keep such memory for
+    them, beside what the executor needs next.
+    """
+    with contextlib.suppress(AttributeError, OSError):  # not every C library has this setting
+        ctypes.CDLL(None).mallopt(-3, 1 << 20)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
-        steps[0] = 1
-        have = _powers[base] = np.multiply.accumulate(steps)
-    return have[:n]
+    """base**0 .. base**(n-1) modulo 2**64."""
+    steps = np.full(n, base, np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps, out=steps)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,6 +49,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and each row's start offset, plus the end; null counts as empty."""
+    return_memory()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
@@ -69,7 +77,9 @@ def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 def prefix_hash(data: np.ndarray) -> np.ndarray:
     """Running polynomial over the bytes, from which span_hash reads any span."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_CODES[data] * powers(MULTIPLIER, len(data)), out=out[1:])
+    codes = powers(MULTIPLIER, len(data))
+    codes *= BYTE_CODES[data]
+    np.cumsum(codes, out=out[1:])
     return out
 
 
