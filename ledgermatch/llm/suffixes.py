@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from ledgermatch.llm.blocks import ANSWERS, PRINTS, answers, from_planes, in_blocks, joined, print_rows, sorted_block
 from ledgermatch.llm.vectors import U64, covered, grouping, keep_bytes, mix, prefix_hash, runs, span_hash, text_bytes
 
-ANCHOR = 32
+#: Length of the strings among which a window's anchor is chosen: long enough not to recur by chance.
+ANCHOR = 48
 
 
 def least(values: np.ndarray, width: int) -> np.ndarray:
@@ -70,20 +71,25 @@ class Stretches:
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions sorted by the `depth` bytes (at least) that begin there, by prefix doubling."""
     n = len(text)
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    bits = U64(n.bit_length())
+    padded = np.concatenate([text, np.zeros(5, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
-    for k in range(8):
+    for k in range(5):
         key = key << U64(8) | padded[k : k + n]
-    span = 8
+    span, place = 5, np.arange(n, dtype=np.uint64)
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
+        if int(key.max()).bit_length() + int(bits) <= 64:  # key and position sort as one number, which is much faster
+            packed = np.sort(key << bits | place)
+            order, ordered = (packed & ((U64(1) << bits) - U64(1))).astype(np.int64), packed >> bits
+        else:
+            order = np.argsort(key)
+            ordered = key[order]
         rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[1], ordered[1:] != ordered[:-1]]))
+        rank[order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         if span >= depth or int(rank[order[-1]]) == n:
             return order
-        key = rank * U64(n + 1)
-        key[:-span] += rank[span:]
+        key = rank << bits
+        key[:-span] |= rank[span:]
         span *= 2
 
 
@@ -108,7 +114,7 @@ def equal_windows(text: np.ndarray, width: int) -> np.ndarray:
     for _ in range(1, width):
         if not len(together):
             break
-        interval = np.cumsum(differ)
+        interval = np.cumsum(differ, dtype=np.int32)
         apart = interval[after[together]] != interval[after[together - 1]]
         differ[together[apart]] = True
         together = together[~apart]
