@@ -220,14 +220,12 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
     def cut(table: pa.Table, found: pa.Table) -> pa.Table:
         table = sorted_block(table)
         data, at = text_bytes(table["text"])
-        gone = np.zeros(len(data), bool)
-        for starts, known in zip(found["at"].to_pylist(), found["counts"].to_pylist()):
-            known = np.frombuffer(known, np.uint32).astype(np.int64)
-            if starts:
-                gone |= covered(len(data), known, width)
-            elif len(known):
-                begin, end = known.reshape(2, -1)
-                gone |= covered(len(data), begin, end - begin)
+        # a block gets one answer a bucket, so their windows are marked together, in one pass over its bytes
+        told = np.array([len(x) > 0 for x in found["at"].to_pylist()], bool)
+        windows = joined(found.filter(pa.array(told)), "counts").astype(np.int64)
+        begin, end = joined(found.filter(pa.array(~told)), "counts").astype(np.int64).reshape(2, -1)
+        start, size = np.concatenate([windows, begin]), np.concatenate([np.full(len(windows), width), end - begin])
+        gone = covered(len(data), start, size)
         total = np.concatenate([[0], np.cumsum(gone)])[at]
         edge = gone.copy()
         edge[1:] &= ~gone[:-1]
