@@ -57,16 +57,16 @@ def from_planes(data: bytes, width: int) -> np.ndarray:
 
 def print_rows(block: int, prints: np.ndarray, buckets: int, counts: np.ndarray | None = None, width: int = 8) -> pa.Table:
     """Rows of PRINTS for a block's sorted distinct fingerprints."""
-    edges = np.searchsorted(prints, np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64))
-    edges = np.concatenate([[0], edges, [len(prints)]])
-    full = np.flatnonzero(np.diff(edges))
+    bucket = (prints >> U64(32)) * U64(buckets) >> U64(32)  # ascends with the prints; only buckets that get some cost anything
+    first = np.flatnonzero(np.diff(bucket, prepend=U64(buckets)))
+    spans = list(zip(first.tolist(), [*first[1:].tolist(), len(prints)]))
     return pa.table(
         {
-            "block": pa.array(np.full(len(full), block, np.int32)),
-            "bucket": pa.array(full.astype(np.int32)),
-            "base": pa.array(edges[full].astype(np.int64)),
-            "prints": pa.array([to_planes(prints[edges[k] : edges[k + 1]], width) for k in full], pa.binary()),
-            "counts": pa.array([b"" if counts is None else counts[edges[k] : edges[k + 1]].astype(np.uint32).tobytes() for k in full], pa.binary()),
+            "block": pa.array(np.full(len(first), block, np.int32)),
+            "bucket": pa.array(bucket[first].astype(np.int32)),
+            "base": pa.array(first.astype(np.int64)),
+            "prints": pa.array([to_planes(prints[a:b], width) for a, b in spans], pa.binary()),
+            "counts": pa.array([b"" if counts is None else counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
         }
     )
 
