@@ -55,8 +55,8 @@ def from_planes(data: bytes, width: int) -> np.ndarray:
     return full.reshape(-1).view(">u8").astype(np.uint64)
 
 
-def print_rows(block: int, prints: np.ndarray, buckets: int, counts: np.ndarray | None = None, width: int = 8) -> pa.Table:
-    """Rows of PRINTS for a block's sorted distinct fingerprints."""
+def print_rows(block: int, prints: np.ndarray, buckets: int, counts: np.ndarray | None = None, width: int = 8, counted=np.uint32) -> pa.Table:
+    """Rows of PRINTS for a block's sorted distinct fingerprints; `counted` is the type that counts are sent as."""
     bucket = (prints >> U64(32)) * U64(buckets) >> U64(32)  # ascends with the prints; only buckets that get some cost anything
     first = np.flatnonzero(np.diff(bucket, prepend=U64(buckets)))
     spans = list(zip(first.tolist(), [*first[1:].tolist(), len(prints)]))
@@ -66,7 +66,7 @@ def print_rows(block: int, prints: np.ndarray, buckets: int, counts: np.ndarray
             "bucket": pa.array(bucket[first].astype(np.int32)),
             "base": pa.array(first.astype(np.int64)),
             "prints": pa.array([to_planes(prints[a:b], width) for a, b in spans], pa.binary()),
-            "counts": pa.array([b"" if counts is None else counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+            "counts": pa.array([b"" if counts is None else counts[a:b].astype(counted).tobytes() for a, b in spans], pa.binary()),
         }
     )
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgermatch.llm.blocks import ANSWERS, PRINTS, answers, from_planes, in_blocks, joined, print_rows, sorted_block
-from ledgermatch.llm.vectors import U64, covered, grouping, keep_bytes, mix, prefix_hash, runs, span_hash, text_bytes
+from ledgermatch.llm.vectors import U64, covered, grouping, keep_bytes, prefix_hash, runs, span_hash, text_bytes
 
 #: Length of the strings among which a window's anchor is chosen: long enough not to recur by chance.
 ANCHOR = 48
@@ -126,17 +126,17 @@ def equal_windows(text: np.ndarray, width: int) -> np.ndarray:
 def compare_stretches(table: pa.Table) -> pa.Table:
     """For one bucket of anchors: the stretches that an earlier block has too, and those whose anchor has other surroundings as well.
 
-    `counts` of the given rows holds 32 more bits of each stretch's own fingerprint.
+    `counts` of the given rows holds the 64-bit fingerprint of each stretch's whole string.
     The answer's counts is 1 for the first kind and 0 for the second.
     """
     parts = [from_planes(x, 8) for x in table["prints"].to_pylist()]
     size = np.array([len(x) for x in parts])
-    anchor, whole = np.concatenate(parts), joined(table, "counts").astype(np.uint64)
+    anchor, whole = np.concatenate(parts), joined(table, "counts", np.uint64)
     row = np.repeat(np.arange(len(parts)), size)
     block = table["block"].to_numpy()[row]
     order, starts, group = grouping(anchor)
     mixed = (np.minimum.reduceat(whole[order], starts) != np.maximum.reduceat(whole[order], starts))[group]
-    order, starts, group = grouping(mix(anchor ^ mix(whole + U64(1))))
+    order, starts, group = grouping(whole)
     seen = block > np.minimum.reduceat(block[order], starts)[group]
     own = np.concatenate([[0], np.cumsum(size)])
     position = np.arange(len(anchor)) - own[row] + table["base"].to_numpy()[row]
@@ -162,11 +162,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
 
     def send(table: pa.Table) -> pa.Table:
         s = Stretches(table, width)
-        tag = s.whole & U64(0xFFFFFFFF) if len(s.whole) else np.zeros(0, np.uint64)
-        order, groups, _ = grouping(mix(s.anchor.astype(np.uint64) ^ mix(tag + U64(1))))
+        order, groups, _ = grouping(s.whole)
         once = order[groups]
-        once = once[np.lexsort((tag[once], s.anchor[once]))]
-        return print_rows(table["block"][0].as_py(), s.anchor[once].astype(np.uint64), n, tag[once])
+        once = once[np.lexsort((s.whole[once], s.anchor[once]))]
+        return print_rows(table["block"][0].as_py(), s.anchor[once].astype(np.uint64), n, s.whole[once], counted=np.uint64)
 
     told = rows.groupBy("block").applyInArrow(send, PRINTS).groupBy("bucket").applyInArrow(compare_stretches, ANSWERS)
 
@@ -178,11 +177,10 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 100) -> DataFrame:
         s = Stretches(table, width)
         if not len(s.first):
             return print_rows(0, np.zeros(0, np.uint64), n)
-        tag = s.whole & U64(0xFFFFFFFF)
-        order, groups, group = grouping(mix(s.anchor ^ mix(tag + U64(1))))
+        order, groups, group = grouping(s.whole)
         once = order[groups]
         place = np.empty(len(once), np.int64)
-        place[np.lexsort((tag[once], s.anchor[once]))] = np.arange(len(once))
+        place[np.lexsort((s.whole[once], s.anchor[once]))] = np.arange(len(once))
         kind = np.full(len(once), -1)
         kind[joined(told, "at")] = joined(told, "counts")
         kind = kind[place][group]

@@ -5,6 +5,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgermatch.llm import blocks, near_copies
@@ -12,7 +13,7 @@ from ledgermatch.llm.components import components
 from ledgermatch.llm.embeddings import near_vectors
 from ledgermatch.llm.near_copies import similar_sets
 from ledgermatch.llm.substrings import remove_repeats
-from ledgermatch.llm.suffixes import equal_windows, remove_repeated_bytes
+from ledgermatch.llm.suffixes import Stretches, equal_windows, remove_repeated_bytes
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -76,6 +77,15 @@ def test_repeated_bytes(docs):
         assert (bytes(got[k].kept), got[k].n_bytes, got[k].n_removed, got[k].n_spans) == (kept, len(data), gone.sum(), (gone[1:] & ~gone[:-1]).sum())
 
 
+@pytest.mark.parametrize("between", [0, 20])
+def test_strings_that_share_an_anchor_and_half_a_fingerprint_both_stay(docs, between):
+    alike = [f"{k:06d} stands before a passage that many of the documents share, word for word, to its very last lin" for k in (90066, 138941)]
+    one, two = Stretches(pa.table({"doc_id": [0, 1], "text": alike}), 100).whole.tolist()
+    assert one != two and one % 2**32 == two % 2**32
+    rows = remove_repeated_bytes(docs([alike[0], *map(str, range(between)), alike[1]]), 100).collect()
+    assert sum(r.n_removed for r in rows) == 0
+
+
 def test_equal_windows_by_backward_extension():
     text = np.frombuffer(b"abracadabra abracadabra abra", np.uint8)
     classes = equal_windows(text, 5)[: len(text) - 4]
