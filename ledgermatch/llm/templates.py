@@ -2,8 +2,8 @@
 
 Numbers, names and units become typed placeholders, so an item and a copy with other
 values have the same template.  Windows of template tokens are matched by hash.  A
-match counts only if its slots are consistent: one value of the item always stands
-for one value of the document.
+match counts only if its slots are consistent: within one occurrence of the item, one
+value of the item always stands for one value of the document.
 """
 
 from __future__ import annotations
@@ -109,9 +109,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 total = np.bincount(row[at], minlength=len(batch))
                 values = [value[k : k + width].tobytes() for k in at.tolist()]
                 slots = [(code[k : k + width] <= U64(13)).tobytes() for k in at.tolist()]
-                yield pa.RecordBatch.from_pydict({"item_id": batch["item_id"].take(pa.array(row[at])), "total": total[row[at]], "width": np.full(len(at), width), "hash": print_.view(np.int64), "data": pa.array(values, pa.binary()), "slots": pa.array(slots, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"item_id": batch["item_id"].take(pa.array(row[at])), "total": total[row[at]], "place": at, "width": np.full(len(at), width), "hash": print_.view(np.int64), "data": pa.array(values, pa.binary()), "slots": pa.array(slots, pa.binary())})
 
-    looked_for = items.mapInArrow(cut, "item_id long, total long, width long, hash long, data binary, slots binary")
+    looked_for = items.mapInArrow(cut, "item_id long, total long, place long, width long, hash long, data binary, slots binary")
     lots = max(1, -(-looked_for.count() // LOT))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
@@ -152,16 +152,38 @@ def match(texts: pa.Array, known: dict[str, np.ndarray]) -> list[tuple[int, int,
                     hits.setdefault((int(row[at[k]]), int(known["item_id"][j])), []).append((int(at[k]), j))
     out = []
     for (r, item), places in hits.items():
-        stands_for: dict[int, int] = {}
-        good = set()
-        for k, j in places:
-            given = np.frombuffer(known["data"][j], np.uint64)
-            slot = np.frombuffer(known["slots"][j], bool)
-            pairs = list(zip(given[slot].tolist(), value[k : k + len(given)][slot].tolist()))
-            if all(stands_for.get(a, b) == b for a, b in pairs) and len(dict(pairs)) == len(set(pairs)):
-                stands_for.update(pairs)
-                good.add(j)
-        share = len(good) / int(known["total"][places[0][1]])
+        share = len(best_occurrence(places, value, known)) / int(known["total"][places[0][1]])
         if share >= SHARE:
             out.append((r, item, share))
     return out
+
+
+def best_occurrence(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> set[int]:
+    """The most windows of an item that a text holds with consistent slots.
+
+    Windows of one occurrence lie at the same offset between text and item, so another
+    use of the template elsewhere in the text doesn't fix the values.  Windows at other
+    offsets count too if they agree with the best occurrence, as words may be put in.
+    """
+    lines: dict[int, list[tuple[int, int]]] = {}
+    for k, j in places:
+        lines.setdefault(k - int(known["place"][j]), []).append((k, j))
+    good = consistent(places, value, known)
+    if len(lines) > 1:
+        best = max(lines.values(), key=lambda line: len(consistent(line, value, known)))
+        good = max(good, consistent(best + places, value, known), key=len)
+    return good
+
+
+def consistent(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> set[int]:
+    """The item's windows whose slots agree with those of the windows before them."""
+    stands_for: dict[int, int] = {}
+    good = set()
+    for k, j in places:
+        given = np.frombuffer(known["data"][j], np.uint64)
+        slot = np.frombuffer(known["slots"][j], bool)
+        pairs = list(zip(given[slot].tolist(), value[k : k + len(given)][slot].tolist()))
+        if all(stands_for.get(a, b) == b for a, b in pairs) and len(dict(pairs)) == len(set(pairs)):
+            stands_for.update(pairs)
+            good.add(j)
+    return good

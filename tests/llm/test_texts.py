@@ -92,6 +92,7 @@ def test_junk_and_toxic_texts_are_found(spark):
         ("Please solve: Yesterday Anna bought 12 apples for 3 dollars, and then Anna sold 5 of them at the market near the river.", True),
         ("Yesterday Maria bought 70 apples for 8 euros, and then Maria sold 6 of them at the market near the river. Why?", True),
         ("Yesterday Maria bought 70 apples for 8 euros, and then Peter sold 6 of them at the market near the river.", False),
+        ("Yesterday Maria bought 70 apples for 8 euros, and then left. Yesterday Anna bought 12 apples for 3 dollars, and then Anna sold 5 of them at the market near the river.", True),
         ("Yesterday it rained and the market near the river was closed.", False),
         (None, False),
     ],
