@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, so an item and a copy with other
 values have the same template.  Windows of template tokens are matched by hash.  A
 match counts only if its slots are consistent: within one occurrence of the item, one
-value of the item always stands for one value of the document.
+value of the item always stands for one value of the document.  Windows are also
+matched by their words as they stand, so exact copies are found even if they hold
+little else than values.
 """
 
 from __future__ import annotations
@@ -39,8 +41,8 @@ ENDS = np.zeros(256, bool)
 ENDS[[10, 13, 33, 46, 58, 63]] = True  # line ends and . ! : ?
 
 
-def template(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code, value and row of every token of the texts.
+def template(column: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Codes of every token of the texts, by template and last by its own value, and its row.
 
     Tokens are runs of ASCII letters, digits and all non-ASCII characters; a point or
     comma between digits belongs to the number.  A name is a capitalised word that
@@ -72,7 +74,7 @@ def template(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     code[capital & ~fresh] = NAME
     code[unit] = UNIT
     code[number] = NUMBER
-    return code, value, row
+    return [code, value], row
 
 
 def hashes(words: list[str]) -> np.ndarray:
@@ -80,12 +82,25 @@ def hashes(words: list[str]) -> np.ndarray:
     return span_hash(prefix_hash(data), at[:-1], at[1:])
 
 
-def windows(code: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of the windows that lie in one text and are literal for a half at least."""
-    n = max(0, len(code) - width + 1)
-    literal = np.concatenate([[0], np.cumsum(code > U64(13))])
-    at = np.flatnonzero((row[:n] == row[width - 1 :]) & (2 * (literal[width:] - literal[:-width]) >= width)) if n else np.zeros(0, np.int64)
-    return at, mix(window_hash(code, width)[at] + U64(width))
+def windows(codes: list[np.ndarray], row: np.ndarray, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Start and hash of the windows that lie in one text and are literal for a half at least, for each kind of codes.
+
+    Later kinds have only the windows that differ from those of the first.
+    """
+    n = max(0, len(row) - width + 1)
+
+    def some(mask: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(mask)])
+        return total[width:] - total[:-width]
+
+    out = []
+    for code in codes:
+        at = np.zeros(0, np.int64)
+        if n:
+            fits = (row[:n] == row[width - 1 :]) & (2 * some(code <= U64(13)) <= width)
+            at = np.flatnonzero(fits if code is codes[0] else fits & (some(code != codes[0]) > 0))
+        out.append((at, mix(window_hash(code, width)[at] + U64(width))))
+    return out
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -100,18 +115,21 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def cut(batches):
         for batch in batches:
-            code, value, row = template(batch["text"])
+            codes, row = template(batch["text"])
             size = np.bincount(row, minlength=len(batch))
             for width in range(LEAST, WIDTH + 1):
-                at, print_ = windows(code, row, width)
-                own = (size[row[at]] == width) | ((width == WIDTH) & (size[row[at]] > width))
-                at, print_ = at[own], print_[own]
-                total = np.bincount(row[at], minlength=len(batch))
-                values = [value[k : k + width].tobytes() for k in at.tolist()]
-                slots = [(code[k : k + width] <= U64(13)).tobytes() for k in at.tolist()]
-                yield pa.RecordBatch.from_pydict({"item_id": batch["item_id"].take(pa.array(row[at])), "total": total[row[at]], "place": at, "width": np.full(len(at), width), "hash": print_.view(np.int64), "data": pa.array(values, pa.binary()), "slots": pa.array(slots, pa.binary())})
-
-    looked_for = items.mapInArrow(cut, "item_id long, total long, place long, width long, hash long, data binary, slots binary")
+                found = windows(codes, row, width)
+                templates = np.bincount(row[found[0][0]], minlength=len(batch))
+                for code, (at, print_) in zip(codes, found):
+                    own = (size[row[at]] == width) | ((width == WIDTH) & (size[row[at]] > width))
+                    at, print_ = at[own], print_[own]
+                    item = row[at]
+                    values = [codes[-1][k : k + width].tobytes() for k in at.tolist()]
+                    slots = [(code[k : k + width] <= U64(13)).tobytes() for k in at.tolist()]
+                    columns = {"item_id": batch["item_id"].take(pa.array(item)), "total": size[item] - width + 1, "templates": templates[item], "templated": np.isin(at, found[0][0])}
+                    yield pa.RecordBatch.from_pydict(columns | {"place": at, "width": np.full(len(at), width), "hash": print_.view(np.int64), "data": pa.array(values, pa.binary()), "slots": pa.array(slots, pa.binary())})
+
+    looked_for = items.mapInArrow(cut, "item_id long, total long, templates long, templated boolean, place long, width long, hash long, data binary, slots binary")
     lots = max(1, -(-looked_for.count() // LOT))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = None
@@ -140,50 +158,58 @@ def scan(rows: DataFrame, items: pa.Table) -> DataFrame:
 
 def match(texts: pa.Array, known: dict[str, np.ndarray]) -> list[tuple[int, int, float]]:
     """(row, item, share) of the items that the texts hold with consistent slots."""
-    code, value, row = template(texts)
+    codes, row = template(texts)
     hits: dict[tuple[int, int], list[tuple[int, int]]] = {}
     for width in np.unique(known["width"]).tolist():
-        at, print_ = windows(code, row, width)
-        print_ = print_.view(np.int64)
-        low, high = np.searchsorted(known["hash"], print_, "left"), np.searchsorted(known["hash"], print_, "right")
-        for k in np.flatnonzero(high > low).tolist():
-            for j in range(low[k], high[k]):
-                if known["width"][j] == width:
-                    hits.setdefault((int(row[at[k]]), int(known["item_id"][j])), []).append((int(at[k]), j))
+        for at, print_ in windows(codes, row, width):
+            print_ = print_.view(np.int64)
+            low, high = np.searchsorted(known["hash"], print_, "left"), np.searchsorted(known["hash"], print_, "right")
+            for k in np.flatnonzero(high > low).tolist():
+                for j in range(low[k], high[k]):
+                    if known["width"][j] == width:
+                        hits.setdefault((int(row[at[k]]), int(known["item_id"][j])), []).append((int(at[k]), j))
     out = []
     for (r, item), places in hits.items():
-        share = len(best_occurrence(places, value, known)) / int(known["total"][places[0][1]])
+        share = best_share(places, codes[-1], known)
         if share >= SHARE:
             out.append((r, item, share))
     return out
 
 
-def best_occurrence(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> set[int]:
-    """The most windows of an item that a text holds with consistent slots.
+def best_share(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> float:
+    """The largest share of an item's windows that a text holds with consistent slots.
 
     Windows of one occurrence lie at the same offset between text and item, so another
     use of the template elsewhere in the text doesn't fix the values.  Windows at other
     offsets count too if they agree with the best occurrence, as words may be put in.
+    The share is that of all windows, or of those with a template if it is larger: a
+    copy with other values can't have the rest.
     """
     lines: dict[int, list[tuple[int, int]]] = {}
     for k, j in places:
         lines.setdefault(k - int(known["place"][j]), []).append((k, j))
-    good = consistent(places, value, known)
-    if len(lines) > 1:
-        best = max(lines.values(), key=lambda line: len(consistent(line, value, known)))
-        good = max(good, consistent(best + places, value, known), key=len)
-    return good
+    first = places[0][1]
+    total, templates = int(known["total"][first]), int(known["templates"][first])
+
+    def share(good: dict[int, bool]) -> float:
+        return max(len(good) / total, sum(good.values()) / max(1, templates))
+
+    found = share(consistent(places, value, known))
+    if len(lines) > 1 and found < 1:
+        best = max(lines.values(), key=lambda line: share(consistent(line, value, known)))
+        found = max(found, share(consistent(best + places, value, known)))
+    return found
 
 
-def consistent(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> set[int]:
-    """The item's windows whose slots agree with those of the windows before them."""
+def consistent(places: list[tuple[int, int]], value: np.ndarray, known: dict[str, np.ndarray]) -> dict[int, bool]:
+    """The item's windows whose slots agree with those of the windows before them, and whether each has a template."""
     stands_for: dict[int, int] = {}
-    good = set()
+    good = {}
     for k, j in places:
         given = np.frombuffer(known["data"][j], np.uint64)
         slot = np.frombuffer(known["slots"][j], bool)
         pairs = list(zip(given[slot].tolist(), value[k : k + len(given)][slot].tolist()))
         if all(stands_for.get(a, b) == b for a, b in pairs) and len(dict(pairs)) == len(set(pairs)):
             stands_for.update(pairs)
-            good.add(j)
+            good[int(known["place"][j])] = bool(known["templated"][j])
     return good

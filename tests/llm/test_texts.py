@@ -101,3 +101,15 @@ def test_leaks_with_other_names_and_numbers(docs, spark, text, found):
     items = [(7, "Yesterday Anna bought 12 apples for 3 dollars, and then Anna sold 5 of them at the market near the river."), (8, None), (9, "Too short.")]
     rows = leaks(docs(["Nothing here.", text]), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id) for r in rows] == [(1, 7)] * found
+
+
+@pytest.mark.parametrize(
+    "item, text, found",
+    [
+        ("What is 12 + 34 * 56 - 78?", "Exercise 3. What is 12 + 34 * 56 - 78? Think first.", True),
+        ("What is 12 + 34 * 56 - 78?", "Exercise 3. What is 12 + 34 * 56 - 79? Think first.", False),
+    ],
+)
+def test_leaks_of_other_items(docs, spark, item, text, found):
+    rows = leaks(docs([text]), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.item_id, r.matched) for r in rows] == [(7, 1.0)] * found
