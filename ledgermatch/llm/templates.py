@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.near_copies import LOWER
-from ledgermatch.llm.vectors import U64, mix, prefix_hash, span_hash, text_bytes, window_hash
+from ledgermatch.llm.vectors import STEP, U64, mix, prefix_hash, span_hash, text_bytes, window_hash
 
 #: Tokens per window; an item with fewer is one window as a whole, if it has at least LEAST.
 WIDTH, LEAST = 10, 5
@@ -45,8 +45,9 @@ def template(column: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.n
     """Codes of every token of the texts, by template and last by its own value, and its row.
 
     Tokens are runs of ASCII letters, digits and all non-ASCII characters; a point or
-    comma between digits belongs to the number.  A name is a capitalised word that
-    does not begin a sentence.
+    comma between digits belongs to the number.  A name is a capitalised word.  One that
+    begins a sentence may be a name or not, so there are three templates: it never is,
+    it is if it's a name elsewhere in the text, and it always is.
     """
     data, at = text_bytes(column)
     inside = IS_WORD[data]
@@ -71,10 +72,13 @@ def template(column: pa.Array | pa.ChunkedArray) -> tuple[list[np.ndarray], np.n
     unit = np.isin(value, hashes(UNITS))
     unit[1:] &= number[:-1] & follows[1:]
     unit[:1] = False
-    code[capital & ~fresh] = NAME
     code[unit] = UNIT
     code[number] = NUMBER
-    return [code, value], row
+    capital &= ~unit & ~number
+    here = mix(value + row.astype(np.uint64) * STEP)
+    elsewhere = capital.copy()
+    elsewhere[capital] = np.isin(here[capital], here[capital & ~fresh])
+    return [*(np.where(name, NAME, code) for name in (capital & ~fresh, elsewhere, capital)), value], row
 
 
 def hashes(words: list[str]) -> np.ndarray:

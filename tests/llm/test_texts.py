@@ -108,6 +108,8 @@ def test_leaks_with_other_names_and_numbers(docs, spark, text, found):
     [
         ("What is 12 + 34 * 56 - 78?", "Exercise 3. What is 12 + 34 * 56 - 78? Think first.", True),
         ("What is 12 + 34 * 56 - 78?", "Exercise 3. What is 12 + 34 * 56 - 79? Think first.", False),
+        ("Anna has 12 apples. Anna gives Ben 5 of them. How many apples does Anna have left?", "Maria has 12 apples. Maria gives Ben 5 of them. How many apples does Maria have left?", True),
+        ("Anna has 12 apples. Anna gives 5 of them to the old man next door. How many are left?", "Maria has 30 apples. Maria gives 7 of them to the old man next door. How many are left?", True),
     ],
 )
 def test_leaks_of_other_items(docs, spark, item, text, found):
