@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect_left
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,14 +45,31 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 SPACE = re.compile(r"\s+")
 LONG, LINKS, STOPS = 70, 0.5, 0.25
+#: Elements that a page's main part has, and a notice or a form field hasn't.
+HEADS = frozenset("main article h1 h2".split())
+
+
+@dataclass
+class Mark:
+    """An element that says something about the place of its text, and the number of blocks before it."""
+
+    kind: str
+    outer: int
+    first: int
+    headed: bool = False
+    size: int = 0
+    free: int = 0  # characters in no side element inside
+    outside: int = 0  # characters around it in no side element
+    place: str | None = None
 
 
 def blocks(page: str) -> list[tuple[str, int, str | None]]:
     """(text, linked characters, place) of every block; place is 'main', 'aside' or None."""
-    out: list[tuple[str, int, str | None]] = []
-    stack: list[tuple[str, str | None]] = []
+    out: list[tuple[str, int, int]] = []
+    stack: list[tuple[str, int]] = []
+    marks = [Mark("", 0, 0)]  # the page, and every element that says something about its place
     text: list[str] = []
-    linked, links, at, place = 0, 0, 0, None
+    linked, links, at, place = 0, 0, 0, 0  # place: the innermost mark
 
     def end() -> None:
         nonlocal linked
@@ -81,7 +99,7 @@ def blocks(page: str) -> list[tuple[str, int, str | None]]:
             for k in range(len(stack) - 1, -1, -1):  # an end tag closes what was left open inside it
                 if stack[k][0] == tag:
                     del stack[k:]
-                    place = stack[-1][1] if stack else None
+                    place = stack[-1][1] if stack else 0
                     break
         elif tag in SILENT:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
@@ -92,16 +110,59 @@ def blocks(page: str) -> list[tuple[str, int, str | None]]:
             if tag == "p":
                 while stack and stack[-1][0] == "p":
                     stack.pop()
-                    place = stack[-1][1] if stack else None
+                    place = stack[-1][1] if stack else 0
             names = " ".join(a or b or c for a, b, c in NAMED.findall(rest)) if rest else ""
-            if place != "aside" and tag not in ("html", "body"):
-                if tag in ASIDE or (place != "main" and (tag == "header" or HEADER.search(names))) or (names and tag not in ("article", "main") and ASIDE_WORDS.search(names)) or (rest and HIDDEN.search(rest)):
-                    place = "aside"
+            if tag in HEADS:
+                marks[place].headed = True
+            if tag not in ("html", "body"):
+                kind = None
+                if (tag in ASIDE and tag != "form") or (rest and HIDDEN.search(rest)):
+                    kind = "aside"
+                elif tag == "form" or (names and tag not in ("article", "main") and ASIDE_WORDS.search(names)):
+                    kind = "wrapper"
+                elif tag == "header" or HEADER.search(names):
+                    kind = "header"
                 elif tag in ("article", "main"):
-                    place = "main"
+                    kind = "main"
+                if kind:
+                    marks.append(Mark(kind, place, len(out)))
+                    place = len(marks) - 1
             stack.append((tag, place))
     end()
-    return out
+    return placed(out, marks)
+
+
+def placed(found: list[tuple[str, int, int]], marks: list[Mark]) -> list[tuple[str, int, str | None]]:
+    """The blocks with their place, from the marks around them.
+
+    A form or an element with a telling name may be wrapped around the whole page.  It
+    is if it holds most of the text and either nothing unmarked stands outside, or it
+    has a heading or article and no main text comes before it.  Then it says nothing.
+    """
+    for said, _, k in found:
+        marks[k].size += len(said)
+        marks[k].free += len(said)
+    for mark in reversed(marks[1:]):  # inner elements come after outer ones
+        outer = marks[mark.outer]
+        outer.size += mark.size
+        outer.headed |= mark.headed
+        outer.free += mark.free * (mark.kind == "main")
+    at, prose = 0, False
+    for mark in marks[1:]:
+        for said, linked, k in found[at : mark.first]:
+            prose |= marks[k].place != "aside" and len(said) >= LONG and linked <= LINKS * len(said)
+        at = mark.first
+        outer = marks[mark.outer]
+        mark.place = outer.place
+        mark.outside = outer.outside + outer.free * (outer.kind != "main")
+        if outer.place == "aside" or mark.kind == "aside":
+            mark.place = "aside"
+        elif mark.kind == "main":
+            mark.place = "main"
+        elif mark.kind == "wrapper" or outer.place != "main":
+            around_page = 2 * mark.size > marks[0].size and (not mark.outside or (mark.headed and not prose))
+            mark.place = outer.place if around_page else "aside"
+    return [(said, linked, marks[k].place) for said, linked, k in found]
 
 
 def main_text(page: str | None) -> str:
@@ -126,6 +187,7 @@ def main_text(page: str | None) -> str:
     for k, x in enumerate(kept):
         if x is not None:
             decided.setdefault(found[k][2], []).append(k)
+    clear = any(kept)  # if no block is clearly main text, the open ones are all there is
     out = []
     for k, (said, _, place) in enumerate(found):
         label = kept[k]
@@ -133,7 +195,7 @@ def main_text(page: str | None) -> str:
             there = decided.get(place, [])  # only neighbours in the same part of the page count
             at = bisect_left(there, k)
             near = there[max(0, at - 1) : at + 1]
-            label = any(kept[j] for j in near if abs(j - k) == min(abs(i - k) for i in near)) if near else place == "main" or not decided
+            label = not clear or not near or any(kept[j] for j in near if abs(j - k) == min(abs(i - k) for i in near))
         if label:
             out.append(said)
     return "\n".join(out)

@@ -11,7 +11,7 @@ import tiktoken
 
 from ledgermatch.llm.byte_pairs import PATTERN, decode, encode
 from ledgermatch.llm.languages import predict, profiles
-from ledgermatch.llm.pages import extract
+from ledgermatch.llm.pages import extract, main_text
 from ledgermatch.llm.quality import classify, reliability
 from ledgermatch.llm.shards import shard
 from ledgermatch.llm.templates import leaks
@@ -32,6 +32,22 @@ def test_main_text(spark):
     assert got[1] == (want, len(want)) and got[2] == got[3] == ("", 0) and got[4] == ("Hi.", 3)
 
 
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        (f"<form id=f><nav>Home</nav><article><p>{STORY}</p></article><div class=comments><article><p>Nice.</p></article></div></form>", STORY),
+        (f"<div class=logo><a href=/>Town</a></div><div class='wrap has-sidebar'><h1>Harbour</h1><p>{STORY}</p><div class=sidebar>More</div></div>", f"Harbour\n{STORY}"),
+        (f"<div class=review><p>{STORY}</p></div>", STORY),
+        (f"<div><p>{STORY}</p></div><section id=comments><h2>Comments</h2><article><p>{STORY * 3}</p></article></section>", STORY),
+        (f"<div class=cookies><p>{STORY}</p></div><p>Short.</p>", "Short."),
+        ("<nav>Home</nav><div><p>Short text.</p></div>", "Short text."),
+        ("<div><a href=a>Новости</a></div><div><p>Старая гавань была сердцем города.</p><p>Она и сейчас там.</p></div><footer>2024</footer>", "Старая гавань была сердцем города.\nОна и сейчас там."),
+    ],
+)
+def test_main_text_of_wrapped_and_short_pages(page, want):
+    assert main_text(page) == want
+
+
 def test_tokens_are_those_of_the_reference_tokenizer(docs):
     rng = random.Random(3)
     bits = [" ", " ", "\n", "\t", "a", "b'll", "12", "²", ".", "é", "  ", "the", "　", "'s", "<|endoftext|>", "😀"]
