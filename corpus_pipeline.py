@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.llm.byte_pairs import decode, encode
+from ledgermatch.llm.components import settled
 from ledgermatch.llm.near_copies import similar_sets
 from ledgermatch.llm.quality import fit, score
 from ledgermatch.llm.substrings import remove_repeats
@@ -27,7 +28,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest doc_id."""
+    """Of each group of copies and near copies, keep the document with the smallest doc_id.
+
+    Rows that repeat a doc_id are documents of their own; of those in one group, the one
+    whose text sorts first is kept.  Rows without doc_id all stay.
+    """
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        own = settled(docs.select(F.struct(*docs.columns).alias("doc")).sort("doc.doc_id", "doc.text").withColumn("row", F.monotonically_increasing_id()))
+        copies = similar_sets(own.where("doc.doc_id is not null").select(F.col("row").alias("doc_id"), "doc.text")).where("doc_id != component_id")
+        return own.join(copies.select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
     return docs.join(similar_sets(docs).where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

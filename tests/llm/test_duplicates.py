@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import keep_first_copies
 from ledgermatch.llm import blocks, near_copies
 from ledgermatch.llm.components import components
 from ledgermatch.llm.embeddings import near_vectors
@@ -111,6 +112,13 @@ def test_near_copies(docs, monkeypatch, node):
     assert got == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_one_row_stays_of_copies_with_the_same_id(spark):
+    same, other = "one two three four five six", "a text that no other document has"
+    docs = spark.createDataFrame([(1, same), (1, same), (1, other), (2, same), (None, same)], "doc_id long, text string")
+    kept = [tuple(r) for r in keep_first_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, other), (1, same), (None, same)]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 8))
