@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.byte_pairs import decode, encode
 from ledgermatch.llm.embeddings import near_vectors
+from ledgermatch.llm.filter_audit import failures, interactions
 from ledgermatch.llm.languages import predict, profiles
+from ledgermatch.llm.manifest import fold, manifest, siblings
 from ledgermatch.llm.near_copies import similar_sets
 from ledgermatch.llm.pages import extract
 from ledgermatch.llm.quality import classify
+from ledgermatch.llm.secrets import PATTERNS, secrets
 from ledgermatch.llm.shards import shard
 from ledgermatch.llm.substrings import remove_repeats
 from ledgermatch.llm.suffixes import remove_repeated_bytes
@@ -80,3 +83,32 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, re-parameterised ones included."""
     return leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digests and proof in the dataset's Merkle manifest, and whether a received copy passes it.
+
+    The copy of every document whose doc_id has an even checksum has lost its line breaks.
+    """
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(damaged, F.replace(F.col("text"), F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = manifest(table(spark, folder, "documents"), received).withColumn("folded_root", fold(F.col("received_leaf"), F.col("path")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("path")).cast("binary"), 256).alias("proof_sha256"), "folded_root", F.expr("folded_root = root").alias("verified"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets: matches of fixed patterns, and strings in the formats learned from them."""
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    found = secrets(table(spark, folder, "documents"))
+    matched = F.filter("spans", lambda s: s.kind.isin(*PATTERNS))
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(joined(matched).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per source, in every order of the filters."""
+    return interactions(failures(table(spark, folder, "documents"), table(spark, folder, "labels")))
