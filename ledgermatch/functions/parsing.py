@@ -53,3 +53,8 @@ def utc_wall_time(instant: Column) -> Column:
 def minute_number(wall: Column) -> Column:
     """Whole minutes from 1970 to a TIMESTAMP_NTZ; Spark's date_trunc would go through the session time zone."""
     return F.unix_date(F.to_date(wall)).cast("long") * 1440 + F.hour(wall) * 60 + F.minute(wall)
+
+
+def wall_micros(wall: Column) -> Column:
+    """Microseconds from 1970 to a TIMESTAMP_NTZ, whatever the session time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), wall)

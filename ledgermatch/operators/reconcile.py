@@ -35,10 +35,11 @@ FACT_COLUMNS = [
 STATUSES = ["confirmed_revenue", "intent_but_failed", "unattributed_server_tx", "failed_unattributed"]
 
 
-def purchase_intents(events: DataFrame) -> DataFrame:
+def purchase_intents(events: DataFrame, *more: str) -> DataFrame:
     """The only events a payment may match; filtered before the join."""
     return events.where(F.col("event_name") == "purchase_intent").select(
         "event_id",
+        *more,
         F.col("event_timestamp").alias("client_timestamp"),
         "intent_value",
         "product_id",

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.operators import approx, findings, profiling, quality, reports, staging
+from ledgermatch.operators import approx, findings, history, journeys, profiling, quality, recovery, reports, staging
 from ledgermatch.plans import jobs
 from ledgermatch.plans.model import Model
 from ledgermatch.session import shared_dir
@@ -127,6 +127,31 @@ def dim_dates(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).dim_dates
 
 
+# links, journeys and history --------------------------------------------------------
+def recover_lost_links(spark: SparkSession, root: str, max_lag_minutes: int = recovery.MAX_LAG_MINUTES) -> DataFrame:
+    m = model(spark, root)
+    return recovery.recover_lost_links(m.stg_server_logs, m.stg_client_events, max_lag_minutes)
+
+
+def last_touch_attribution(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return journeys.last_touch_attribution(m.stg_server_logs, m.stg_client_events, m.traffic_sources)
+
+
+def fct_sessions(spark: SparkSession, root: str, gap_minutes: int = journeys.GAP_MINUTES) -> DataFrame:
+    m = model(spark, root)
+    return journeys.fct_sessions(m.int_events_enriched, m.stg_server_logs, gap_minutes)
+
+
+def payment_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.payment_history(model(spark, root).server_flat)
+
+
+def revenue_restatements(spark: SparkSession, root: str, close_hours: int = history.CLOSE_HOURS) -> DataFrame:
+    m = model(spark, root)
+    return history.revenue_restatements(m.server_flat, m.client_flat, close_hours)
+
+
 # reports -----------------------------------------------------------------------------
 def revenue_summary_feed(spark: SparkSession, root: str) -> DataFrame:
     return reports.revenue_summary_feed(model(spark, root).fct_revenue_summary)

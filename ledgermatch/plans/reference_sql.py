@@ -23,13 +23,13 @@ def _source(name: str) -> tuple[tuple[str, ...], str]:
 
 
 def parse_source(text: str) -> tuple[tuple[str, ...], str]:
-    """The `-- needs:` relations of a SQL file and its body."""
+    """The `-- needs:` relations of a SQL file and its body, without comment lines."""
     needs: tuple[str, ...] = ()
     body = []
     for line in text.splitlines():
         if line.startswith("-- needs:"):
             needs = tuple(n.strip() for n in line.split(":", 1)[1].split(",") if n.strip())
-        else:
+        elif not line.startswith("--"):
             body.append(line)
     return needs, "\n".join(body).strip().rstrip(";")
 
