@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.money import cents, mean_money, ratio_half_up, sum_money
+from ledgermatch.functions.money import MONEY_TYPE, cents, ratio_half_up, sum_money
 
 PAGE_VIEW, ADD_TO_CART, PURCHASE_INTENT = "page_view", "add_to_cart", "purchase_intent"
 
@@ -19,42 +19,35 @@ def _is(name: str):
     return F.col("event_name") == name
 
 
+#: Definitions of the two intermediate models; published as views, so they are always current.
+INT_EVENTS_ENRICHED = """
+select event_id, event_timestamp, user_id, e.event_name, url, e.traffic_source, product_id, intent_value,
+    funnel_stage, funnel_order, channel_type, is_paid
+from {stg_client_events} e
+left join {event_types} t on e.event_name = t.event_name
+left join {traffic_sources} s on e.traffic_source = s.traffic_source
+"""
+INT_USER_TRANSACTION_SUMMARY = f"""
+select user_id, count(*) as total_txns, count_if(status = 'completed') as completed_txns, count_if(status = 'failed') as failed_txns,
+    cast(round(sum(case when status = 'completed' then cast(amount as {MONEY_TYPE}) end), 2) as double) as total_revenue,
+    cast(round(avg(cast(amount as {MONEY_TYPE})), 2) as double) as avg_tx_amount,
+    min(tx_timestamp) as first_tx_at, max(tx_timestamp) as last_tx_at
+from {{stg_server_logs}} group by user_id
+"""
+
+
 def int_events_enriched(events: DataFrame, event_types: DataFrame, traffic_sources: DataFrame) -> DataFrame:
     """Staged events with funnel stage/order and channel/paid flag attached.
 
     Exact, case-sensitive matches; unknown or NULL keys give NULL attributes.
     Both lookups are small, so Spark broadcasts them by their size.
     """
-    et = event_types.select("event_name", "funnel_stage", "funnel_order")
-    ts = traffic_sources.select("traffic_source", "channel_type", "is_paid")
-    return events.join(et, "event_name", "left").join(ts, "traffic_source", "left").select(
-        "event_id",
-        "event_timestamp",
-        "user_id",
-        "event_name",
-        "url",
-        "traffic_source",
-        "product_id",
-        "intent_value",
-        "funnel_stage",
-        "funnel_order",
-        "channel_type",
-        "is_paid",
-    )
+    return events.sparkSession.sql(INT_EVENTS_ENRICHED, stg_client_events=events, event_types=event_types, traffic_sources=traffic_sources)
 
 
 def int_user_transaction_summary(txns: DataFrame) -> DataFrame:
     """Per payer: counts by status, completed revenue, mean amount, first and last time."""
-    completed = F.col("status") == "completed"
-    return txns.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_txns"),
-        F.count_if(completed).alias("completed_txns"),
-        F.count_if(F.col("status") == "failed").alias("failed_txns"),
-        cents(sum_money("amount", completed, zero=False)).alias("total_revenue"),
-        cents(mean_money("amount")).alias("avg_tx_amount"),
-        F.min("tx_timestamp").alias("first_tx_at"),
-        F.max("tx_timestamp").alias("last_tx_at"),
-    )
+    return txns.sparkSession.sql(INT_USER_TRANSACTION_SUMMARY, stg_server_logs=txns)
 
 
 def daily_revenue_by_status(recon: DataFrame) -> DataFrame:

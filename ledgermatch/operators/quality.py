@@ -184,12 +184,14 @@ def quality_report(tables: dict[str, DataFrame], suite=STANDARD_SUITE) -> DataFr
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
-def quality_summary(report: DataFrame) -> DataFrame:
-    """Passed checks, total checks and the overall result of a report."""
+def check_suite_result(report: DataFrame) -> DataFrame:
+    """How many checks of a report ran, passed and failed, and whether the data passes overall."""
+    failed = F.count_if(F.col("status") == "fail")
     return report.agg(
-        F.count_if(F.col("status") == "pass").alias("passed"),
         F.count(F.lit(1)).alias("checks"),
-        F.when(F.count_if(F.col("status") == "fail") == 0, "pass").otherwise("fail").alias("overall"),
+        F.count_if(F.col("status") == "pass").alias("passed"),
+        failed.alias("failed"),
+        F.when(failed == 0, "pass").otherwise("fail").alias("overall"),
     )
 
 

@@ -10,6 +10,7 @@ never depends on partitioning.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -198,17 +199,20 @@ def quarantine_rejects(raw_client_events: DataFrame, raw_server_logs: DataFrame)
 def stamp_load(df: DataFrame, load_id: str, key_columns: list[str] | None = None) -> DataFrame:
     """Add lineage: the load id, the source file and a hash of the row's values.
 
-    The source file comes from the file source's hidden `_metadata` column;
-    frames not read from files get NULL.
+    The source file is the frame's own `_source_file`, else that of the file
+    source's hidden `_metadata` column; frames not read from files get NULL.
     """
     cols = key_columns or df.columns
-    try:
-        df.select("_metadata.file_path")
-        source = F.col("_metadata.file_path")
-    except Exception:  # not a file-based relation
-        source = F.lit(None).cast("string")
+    if "_source_file" in df.columns:
+        source = F.col("_source_file")
+    else:
+        try:
+            df.select("_metadata.file_path")
+            source = F.col("_metadata.file_path")
+        except AnalysisException:  # not a file-based relation
+            source = F.lit(None).cast("string")
     return df.select(
-        "*",
+        *[c for c in df.columns if c != "_source_file"],
         F.lit(load_id).alias("_load_id"),
         source.alias("_source_file"),
         F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("_row_hash"),

@@ -2,9 +2,10 @@
 
 Each function takes a SparkSession and the folder holding client_events,
 server_logs, event_types, traffic_sources and audit_responses as parquet, and
-returns the DataFrame the query defines.  Read-only queries return lazy
-plans.  Jobs (ingest, build, refresh, audit) write into a fresh warehouse in
-the session's shared folder and return what they published.
+returns the DataFrame the query defines.  Reports and investigations are lazy
+plans; those that combine several marts first write the keyed feeds to the
+session's shared folder.  Marts, checks and jobs write into a fresh warehouse
+there and return what they published.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ledgermatch.sources.warehouse import Warehouse
 
 DEFAULT_AS_OF = "2024-03-16T00:00:00Z"
 DEFAULT_SINCE = "2024-03-20T00:00:00Z"
+DEFAULT_ERASED = ["u1"]  # the monitoring account
 
 
 def model(spark: SparkSession, root: str) -> Model:
@@ -55,7 +57,8 @@ def ingest_server_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).quarantine
+    """The quarantine that loading both feeds writes, while their valid rows are loaded."""
+    return jobs.ingest(spark, fresh_warehouse(spark, "ingest"), RawTables.load(spark, root))[jobs.QUARANTINE]
 
 
 def events_as_of_delivery(spark: SparkSession, root: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
@@ -103,28 +106,33 @@ def int_user_transaction_summary(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).int_user_transaction_summary
 
 
+def _rebuilt(spark: SparkSession, root: str, mart: str) -> DataFrame:
+    """A mart as a job publishes it: rebuilt in full, written, and read back."""
+    return jobs.publish_mart(fresh_warehouse(spark, mart), model(spark, root), mart)
+
+
 def fct_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).fct_reconciliation
+    return _rebuilt(spark, root, "fct_reconciliation")
 
 
 def fct_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).fct_revenue_summary
+    return _rebuilt(spark, root, "fct_revenue_summary")
 
 
 def fct_user_journey(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).fct_user_journey
+    return _rebuilt(spark, root, "fct_user_journey")
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_users
+    return _rebuilt(spark, root, "dim_users")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_products
+    return _rebuilt(spark, root, "dim_products")
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).dim_dates
+    return _rebuilt(spark, root, "dim_dates")
 
 
 # links, journeys and history --------------------------------------------------------
@@ -238,8 +246,20 @@ def causality_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    m = shared_model(spark, root)
-    return quality.quality_report({name: m.relation(name) for name, *_ in quality.STANDARD_SUITE})
+    """The check results, written beside the tables they are about."""
+    return _checked(spark, root).read("quality_report")
+
+
+def check_suite_result(spark: SparkSession, root: str) -> DataFrame:
+    """How many checks ran, passed and failed, and whether the data passes overall."""
+    return _checked(spark, root).read("check_suite_result")
+
+
+def _checked(spark: SparkSession, root: str) -> Warehouse:
+    wh = fresh_warehouse(spark, "checks")
+    jobs.build_marts(spark, wh, RawTables.load(spark, root))
+    jobs.run_checks(wh)
+    return wh
 
 
 # profiling -------------------------------------------------------------------------------
@@ -387,6 +407,13 @@ def incremental_refresh(spark: SparkSession, root: str, since: str = DEFAULT_SIN
     return jobs.incremental_refresh(spark, wh, raw.delivered_after(cutoff))
 
 
+def erase_users(spark: SparkSession, root: str, user_ids: list[str] = DEFAULT_ERASED) -> DataFrame:
+    """Load both feeds with all they deliver, then erase the users; rows per relation before and after."""
+    wh = fresh_warehouse(spark, "erase")
+    jobs.load_deliveries(spark, wh, RawTables.load(spark, root))
+    return jobs.erase_users(spark, wh, user_ids)
+
+
 def report_datasets(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables.load(spark, root)
     wh = fresh_warehouse(spark, "report")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgermatch.sources import schemas
 
@@ -29,15 +29,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_json_records(spark: SparkSession, path: str, schema, multiline: bool = True) -> DataFrame:
-    """Read delivery files of JSON records with a declared schema.
+def read_json_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records of JSON delivery files, with the file (_source_file) and its time (_landed_at).
 
-    A file holding one JSON array gives one row per element (multiline); JSON
-    Lines files (multiline=False) split across tasks and suit large feeds.
-    Unknown fields are dropped and absent ones come back NULL, so the row
-    count never depends on schema drift.
+    A file holds JSON lines or one JSON array.  Files with whole records on
+    each line are read line by line, so Spark splits large ones over tasks.
+    Arrays written in another way, such as indented ones, are found in a first
+    pass and read one file per task.  Unknown fields are dropped and absent
+    ones come back NULL, so the row count never depends on schema drift.
     """
-    return spark.read.schema(schema).option("multiLine", multiline).option("mode", "PERMISSIVE").json(path)
+    file, landed = F.col("_metadata.file_path").alias("_source_file"), F.col("_metadata.file_modification_time").alias("_landed_at")
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select("value", file, landed).where(~F.col("value").rlike(r"^[\s\[\],]*$"))
+    # records of one line as an array, without the brackets and commas between lines
+    records = F.concat(F.lit("["), F.regexp_extract("value", r"^[\s\[,]*(\{.*\})[\s\],]*$", 1), F.lit("]"))
+    broken = lines.where(F.coalesce(F.json_array_length(records), F.lit(0)) == 0)
+    whole = [r[0] for r in broken.select("_source_file").distinct().collect()]
+    split = lines.where(~F.col("_source_file").isin(whole)) if whole else lines
+    out = split.select(F.explode(F.from_json(records, ArrayType(schema))).alias("r"), "_source_file", "_landed_at").select("r.*", "_source_file", "_landed_at")
+    if not whole:
+        return out
+    return out.unionByName(spark.read.schema(schema).option("multiLine", True).json(whole).select(*schema.fieldNames(), file, landed))
 
 
 @dataclass(frozen=True)
@@ -50,24 +61,16 @@ class RawTables:
     traffic_sources: DataFrame
 
     @classmethod
-    def from_json(
-        cls, spark: SparkSession, client_path: str, server_path: str, event_types: DataFrame, traffic_sources: DataFrame,
-        multiline: bool = True,
-    ) -> "RawTables":
-        """The feeds from JSON delivery files; received_at and batch_file come from each file.
-
-        batch_file is the file name relative to its feed folder and
-        received_at the file's modification time, which is when it landed.
+    def from_json(cls, spark: SparkSession, client_path: str, server_path: str, event_types: DataFrame, traffic_sources: DataFrame) -> "RawTables":
+        """The feeds from JSON delivery files, each row with its file in `_source_file`.
+
+        Records that don't say when and in which delivery they came take the
+        file's modification time, which is when it landed, and its path.
         """
 
-        def feed(path: str, schema) -> DataFrame:
-            body = StructType([f for f in schema.fields if f.name not in ("received_at", "batch_file")])
-            df = read_json_records(spark, path, body, multiline)
-            return df.select(
-                *body.fieldNames(),
-                F.col("_metadata.file_modification_time").alias("received_at"),
-                F.col("_metadata.file_path").alias("batch_file"),
-            )
+        def feed(path: str, schema: StructType) -> DataFrame:
+            own = {"received_at": F.coalesce("received_at", "_landed_at"), "batch_file": F.coalesce("batch_file", "_source_file")}
+            return read_json_records(spark, path, schema).withColumns(own).drop("_landed_at")
 
         return cls(feed(client_path, schemas.CLIENT_EVENTS), feed(server_path, schemas.SERVER_LOGS), event_types, traffic_sources)
 

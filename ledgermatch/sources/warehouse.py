@@ -1,22 +1,31 @@
-"""Versioned table publishing.
-
-A warehouse is a folder.  Each publish writes every table of one build into
-a new version folder and only then writes a commit marker naming that
-version; readers follow the newest marker.  A failed build therefore leaves
-the previously published tables in place, and a reader never sees half a
-build.  Parquet files in the version folders cut the lineage of whatever
-plan produced them.
+"""Versioned publishing of tables and views.
+
+A warehouse is a folder.  A build writes its tables into a new version folder
+and then one commit file, which lists for every published relation either the
+folders that hold its rows or, for a view, its definition.  Readers follow
+the newest commit, so they never see half a build, and a failed build leaves
+the previous tables in place.
+
+Large tables are stored in slices, for instance by day.  A build that
+replaces some slices lists the others where they already lie, so an update
+writes only what it changes.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
+import shutil
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+NO_SLICE = "none"  # the slice of rows whose slice value is NULL
+WHOLE = ""  # the only slice of a table that isn't sliced
 
 
 class _FS:
@@ -34,13 +43,33 @@ class _FS:
         p = self.jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.conf)
 
-    def touch(self, path: str) -> None:
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file that appears under its name only when complete."""
+        folder, name = path.rsplit("/", 1)
+        part = f"{folder}/.{name}.part"
         if self.jvm is None:
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            open(path, "w").close()
+            os.makedirs(folder, exist_ok=True)
+            with open(part, "w", encoding="utf-8") as f:
+                f.write(text)
+            os.rename(part, path)
             return
+        p, fs = self._fs(part)
+        stream = fs.create(p, True)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+        if not fs.rename(p, self._fs(path)[0]):
+            raise OSError(f"cannot write {path}")
+
+    def read_text(self, path: str) -> str:
+        if self.jvm is None:
+            with open(path, encoding="utf-8") as f:
+                return f.read()
         p, fs = self._fs(path)
-        fs.create(p, True).close()
+        stream = fs.open(p)
+        try:
+            return self.jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def list_names(self, path: str) -> list[str]:
         if self.jvm is None:
@@ -56,6 +85,13 @@ class _FS:
         p, fs = self._fs(path)
         return bool(fs.exists(p))
 
+    def delete(self, path: str) -> None:
+        if self.jvm is None:
+            shutil.rmtree(path) if os.path.isdir(path) else os.remove(path)
+            return
+        p, fs = self._fs(path)
+        fs.delete(p, True)
+
 
 def new_version() -> str:
     """Sortable, unique version id."""
@@ -64,70 +100,71 @@ def new_version() -> str:
 
 
 class Warehouse:
-    """Publish and read table versions under one root folder."""
+    """Reads the published relations under one root folder; `begin` starts a build."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = _FS(spark)
-
-    def _table_dir(self, version: str, name: str) -> str:
-        return f"{self.root}/v/{version}/{name}"
+        self.made: list[str] = []  # versions that this object has written
 
     def versions(self) -> list[str]:
-        return self.fs.list_names(f"{self.root}/{COMMITS}")
+        return [n for n in self.fs.list_names(f"{self.root}/{COMMITS}") if not n.startswith(".")]
 
     def current(self) -> str | None:
         v = self.versions()
         return v[-1] if v else None
 
-    def _links(self, version: str) -> dict[str, str]:
-        out = {}
-        for entry in self.fs.list_names(f"{self.root}/v/{version}/_links"):
-            name, _, src = entry.partition("=")
-            out[name] = src
-        return out
+    def catalog(self, version: str | None = None) -> dict[str, dict]:
+        """Each published relation's entry: {"schema", "slices": {value: folder}} or {"sql", "reads"}."""
+        version = version or self.current()
+        return json.loads(self.fs.read_text(f"{self.root}/{COMMITS}/{version}")) if version else {}
 
     def tables(self, version: str | None = None) -> list[str]:
-        version = version or self.current()
-        if version is None:
-            return []
-        own = [n for n in self.fs.list_names(f"{self.root}/v/{version}") if not n.startswith(("_", "."))]
-        return sorted(set(own) | set(self._links(version)))
+        return sorted(self.catalog(version))
 
     def has(self, name: str) -> bool:
-        return name in self.tables()
-
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        version = version or self.current()
-        if version is None:
-            raise FileNotFoundError(f"nothing published under {self.root}")
-        return self.spark.read.parquet(self._table_dir(self._source_of(version, name), name))
-
-    def publish(self, tables: dict[str, DataFrame], carry_over: bool = True, partition_by: dict | None = None) -> str:
-        """Write all `tables` into a new version, then commit it.
-
-        With carry_over, tables of the current version that are not rewritten
-        stay visible in the new one (they are re-read, not copied, through a
-        pointer file per table).
+        return name in self.catalog()
+
+    def read(self, name: str, version: str | None = None, slices=None) -> DataFrame:
+        """A published relation; with `slices`, only those slices of sliced tables are read, also below a view."""
+        catalog = self.catalog(version)
+        if name not in catalog:
+            raise FileNotFoundError(f"{name} is not published under {self.root}")
+        return self._resolve(catalog, name, slices)
+
+    def _resolve(self, catalog: dict, name: str, slices=None) -> DataFrame:
+        entry = catalog[name]
+        if "sql" in entry:
+            return self.spark.sql(entry["sql"], **{r: self._resolve(catalog, r, slices) for r in entry["reads"]})
+        schema = StructType.fromJson(entry["schema"])
+        folders = [f"{self.root}/v/{folder}" for value, folder in entry["slices"].items() if slices is None or value in slices or value == WHOLE]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def forget_old_versions(self) -> None:
+        """Delete every file that the newest version doesn't use.
+
+        Only versions that this object wrote are deleted.  If there are others,
+        nothing is, and the error names them, so that their owner can.
         """
-        version = new_version()
-        partition_by = partition_by or {}
-        for name, df in tables.items():
-            w = df.write.mode("overwrite")
-            if name in partition_by:
-                w = w.partitionBy(*partition_by[name])
-            w.parquet(self._table_dir(version, name))
-        if carry_over and (prev := self.current()) is not None:
-            for name in self.tables(prev):
-                if name not in tables:
-                    src = self._source_of(prev, name)
-                    self.fs.touch(f"{self.root}/v/{version}/_links/{name}={src}")
-        self.fs.touch(f"{self.root}/{COMMITS}/{version}")
-        return version
-
-    def _source_of(self, version: str, name: str) -> str:
-        return self._links(version).get(name, version)
+        newest, used = self.current(), {f for e in self.catalog().values() for f in e.get("slices", {}).values()}
+        foreign = set(self.fs.list_names(f"{self.root}/v")) - set(self.made)
+        if foreign:
+            raise PermissionError(f"versions of earlier runs remain under {self.root}/v: {sorted(foreign)}")
+        for version in self.made:
+            if version != newest and self.fs.exists(f"{self.root}/{COMMITS}/{version}"):
+                self.fs.delete(f"{self.root}/{COMMITS}/{version}")
+            for name in self.fs.list_names(f"{self.root}/v/{version}"):
+                folder = f"{version}/{name}"
+                if folder in used:
+                    continue
+                kept = [s for s in self.fs.list_names(f"{self.root}/v/{folder}") if f"{folder}/{s}" in used]
+                if not kept:
+                    self.fs.delete(f"{self.root}/v/{folder}")
+                    continue
+                for s in self.fs.list_names(f"{self.root}/v/{folder}"):
+                    if s not in kept:
+                        self.fs.delete(f"{self.root}/v/{folder}/{s}")
 
 
 class Build:
@@ -137,42 +174,77 @@ class Build:
     same build (marts over staged tables) do not recompute earlier ones.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, carry: list[str] | None = None):
+        """`carry` names the published relations to keep; by default all that the build doesn't rewrite."""
         self.wh = warehouse
         self.version = new_version()
-        self.written: list[str] = []
-
-    def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        path = self.wh._table_dir(self.version, name)
-        w.parquet(path)
-        self.written.append(name)
-        return self.wh.spark.read.parquet(path)
-
-    def commit(self, carry_over: bool = True) -> str:
-        wh = self.wh
-        if carry_over and (prev := wh.current()) is not None:
-            for name in wh.tables(prev):
-                if name not in self.written:
-                    wh.fs.touch(f"{wh.root}/v/{self.version}/_links/{name}={wh._source_of(prev, name)}")
-        wh.fs.touch(f"{wh.root}/{COMMITS}/{self.version}")
+        self.before = {n: e for n, e in warehouse.catalog().items() if carry is None or n in carry}
+        self.catalog: dict[str, dict] = {}
+        self.pins: list[str] = []
+        warehouse.made.append(self.version)
+
+    def write(self, name: str, df: DataFrame, by: Column | None = None, replace: list[str] | None = None) -> DataFrame:
+        """Write a table and read it back.
+
+        With `by`, rows are stored in a slice per value.  With `replace` too,
+        `df` holds the new rows of those slices only, and all other slices
+        stay as they are.
+        """
+        folder = f"{self.version}/{name}"
+        path = f"{self.wh.root}/v/{folder}"
+        slices = {} if replace is None else {v: f for v, f in self.before[name]["slices"].items() if v not in replace}
+        if by is None:
+            df.write.parquet(path)
+            slices[WHOLE] = folder
+        else:
+            # rebalancing writes few files per slice, and splits large slices over tasks
+            sliced = df.withColumn("slice", F.coalesce(by.cast("string"), F.lit(NO_SLICE))).hint("rebalance", "slice")
+            sliced.write.partitionBy("slice").parquet(path)
+            slices |= {n.split("=", 1)[1]: f"{folder}/{n}" for n in self.wh.fs.list_names(path) if n.startswith("slice=")}
+        self.catalog[name] = {"schema": json.loads(df.schema.json()), "slices": slices}
+        return self.read(name)
+
+    def define(self, name: str, sql: str, reads: list[str]) -> DataFrame:
+        """Publish a view: its SQL names each relation it reads in braces."""
+        self.catalog[name] = {"sql": sql, "reads": reads}
+        return self.read(name)
+
+    def read(self, name: str, slices=None) -> DataFrame:
+        """A relation as it will be after the commit."""
+        return self.wh._resolve({**self.before, **self.catalog}, name, slices)
+
+    def pin(self, df: DataFrame) -> DataFrame:
+        """`df` written once and read back, for frames that several steps need; gone after the build."""
+        path = f"{self.wh.root}/v/{self.version}/_pinned-{uuid.uuid4().hex[:8]}"
+        self.pins.append(path)
+        df.write.parquet(path)
+        return self.wh.spark.read.schema(df.schema).parquet(path)
+
+    def commit(self) -> str:
+        """Publish everything written, beside the relations that were published before."""
+        self.wh.fs.write_text(f"{self.wh.root}/{COMMITS}/{self.version}", json.dumps({**self.before, **self.catalog}))
+        for path in self.pins:
+            self.wh.fs.delete(path)
         return self.version
 
+    def discard(self) -> None:
+        """Remove what an unfinished or needless build has written."""
+        self.wh.made.remove(self.version)
+        if self.wh.fs.exists(f"{self.wh.root}/v/{self.version}"):
+            self.wh.fs.delete(f"{self.wh.root}/v/{self.version}")
+
+
+def begin(warehouse: Warehouse, carry: list[str] | None = None) -> Build:
+    return Build(warehouse, carry)
+
 
-def begin(warehouse: Warehouse) -> Build:
-    return Build(warehouse)
+def slices_of(df: DataFrame, by: Column) -> list[str]:
+    """The slices that the rows of `df` belong to; a table has few, such as one per day."""
+    return [r[0] for r in df.select(F.coalesce(by.cast("string"), F.lit(NO_SLICE))).distinct().collect()]
 
 
-def materialize(df: DataFrame, name: str, kind: str, build: Build | None = None) -> DataFrame:
-    """Publish a relation: a 'view' is registered for SQL in this session, a
-    'table' is written into the build (rebuilt in full) and read back."""
+def materialize(build: Build, name: str, kind: str, relation, reads: tuple[str, ...] = (), by: Column | None = None) -> DataFrame:
+    """Publish a relation: a 'view' by its SQL over `reads`, a 'table' by writing the rows of a DataFrame in full."""
     if kind == "view":
-        df.createOrReplaceTempView(name)
-        return df
-    if build is None:
-        raise ValueError("a table needs a build to be written into")
-    out = build.write(name, df)
-    out.createOrReplaceTempView(name)
-    return out
+        return build.define(name, relation, list(reads))
+    return build.write(name, relation, by)

@@ -6,9 +6,9 @@ stores, then recomputes only the facts it touches: payments it delivered and
 payments linked to intents it delivered (so a payment that arrived before its
 intent becomes linked when the intent arrives).  Summary rows are recomputed
 for every report date those facts had before or have now, which retracts a
-replaced copy's contribution before adding the new one.  Facts and summary
-of a batch are published together as one warehouse version; a replayed batch
-recomputes the same values.
+replaced copy's contribution before adding the new one; other days keep their
+files.  Facts and summary of a batch are published together as one warehouse
+version; a replayed batch recomputes the same values.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.operators import marts, reconcile
+from ledgermatch.plans.jobs import put, replace_facts
 from ledgermatch.sources.warehouse import Warehouse, begin
 from ledgermatch.streaming.keyed import CLIENT_FEED, SERVER_FEED, KeyedStore, read_feed_stream
 
@@ -79,21 +80,13 @@ class ReconciliationState:
         fresh = reconcile.fct_reconciliation(stg_s, intents)
         build = begin(self.wh)
         if self.wh.has(self.FACTS):
-            old = self.wh.read(self.FACTS)
-            facts = build.write(self.FACTS, old.join(affected, "tx_id", "left_anti").unionByName(fresh))
-            dates = (
-                old.join(affected, "tx_id", "left_semi").select("report_date")
-                .unionByName(facts.join(affected, "tx_id", "left_semi").select("report_date"))
-                .distinct()
-            )
-            summary = self.wh.read(self.SUMMARY).join(dates, "report_date", "left_anti").unionByName(
-                marts.fct_revenue_summary(facts.join(dates, "report_date", "left_semi"))
-            )
+            replace_facts(build, fresh, build.pin(affected))
+        else:
+            put(build, self.SUMMARY, marts.fct_revenue_summary(put(build, self.FACTS, fresh)))
+        if build.catalog:
+            build.commit()
         else:
-            facts = build.write(self.FACTS, fresh)
-            summary = marts.fct_revenue_summary(facts)
-        build.write(self.SUMMARY, summary)
-        build.commit()
+            build.discard()
 
     def facts(self) -> DataFrame:
         return self.wh.read(self.FACTS)

@@ -2,6 +2,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermatch.operators import staging
@@ -49,10 +50,30 @@ def test_json_delivery_files_array_and_lines(spark):
     files = {r.batch_file.rsplit("/", 1)[-1] for r in raw.client_events.collect()}
     assert files == {"0800-c00.json", "0900-c00.json"}
     _write(f"{d}/lines", "x.jsonl", SERVER_RECORDS, lines=True)
-    body = read_json_records(spark, f"{d}/lines", schemas.SERVER_LOGS, multiline=False)
+    body = read_json_records(spark, f"{d}/lines", schemas.SERVER_LOGS)
     assert body.count() == 2 and body.where(F.col("meta").isNull()).count() == 1
 
 
+def test_json_arrays_are_read_whole_however_they_are_laid_out(spark):
+    d = tempfile.mkdtemp()
+    tricky = {"tx_id": "tx_9", "user_id": "}, {", "status": '[{"a": 1}]', "meta": None}
+    records = [*SERVER_RECORDS, tricky, {}]
+    layouts = {
+        "one_line": json.dumps(records), "indented": json.dumps(records, indent=2),
+        "a_line_each": "[\n" + ",\n".join(map(json.dumps, records)) + "\n]\n", "leading_commas": "[" + "\n,".join(map(json.dumps, records)) + "]",
+        "empty": "[]", "lines": "\n".join(map(json.dumps, records)),
+    }
+    for name, text in layouts.items():
+        os.makedirs(f"{d}/{name}")
+        with open(f"{d}/{name}/f.json", "w") as f:
+            f.write(text)
+    got = {}
+    for r in read_json_records(spark, d, schemas.SERVER_LOGS).collect():
+        got.setdefault(r._source_file.split("/")[-2], []).append((r.tx_id, r.user_id, r.status, r.meta and r.meta.ext_id))
+    want = [("tx_1", "u1", "completed", "a2"), ("tx_2", "u3", "failed", None), ("tx_9", "}, {", '[{"a": 1}]', None), (None, None, None, None)]
+    assert got == {name: want for name in layouts if name != "empty"}
+
+
 def test_seeds_from_csv(spark):
     d = tempfile.mkdtemp()
     with open(f"{d}/et.csv", "w") as f:
@@ -75,12 +96,37 @@ def test_stamp_load_and_conform_schema(spark):
 
 def test_materialize_views_and_tables(spark):
     wh = Warehouse(spark, tempfile.mkdtemp())
-    materialize(spark.range(2), "two_rows", "view")
-    assert spark.sql("select count(*) from two_rows").first()[0] == 2
     b = begin(wh)
-    materialize(spark.range(3), "three_rows", "table", b)
+    materialize(b, "three_rows", "table", spark.range(3))
+    materialize(b, "two_rows", "view", "select id from {three_rows} where id > 0", ["three_rows"])
+    materialize(b, "one_row", "view", "select max(id) as id from {two_rows}", ["two_rows"])
+    b.commit()
+    assert [wh.read(n).count() for n in ("three_rows", "two_rows", "one_row")] == [3, 2, 1]
+    assert wh.fs.list_names(f"{wh.root}/v/{wh.current()}") == ["three_rows"]
+    later = begin(wh)
+    later.write("three_rows", spark.range(9))
+    later.commit()
+    assert wh.read("one_row").first().id == 8  # a view follows its tables
+
+
+def test_replaced_slices_leave_the_others_untouched(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp())
+    day = F.col("day")
+    b = begin(wh)
+    b.write("t", spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "day string, n int"), day)
+    b.commit()
+    first = wh.catalog()["t"]["slices"]
+    b = begin(wh)
+    b.write("t", spark.createDataFrame([("b", 20), ("c", 30)], "day string, n int"), day, replace=["b", "c"])
     b.commit()
-    assert wh.read("three_rows").count() == 3
+    assert sorted(r.n for r in wh.read("t").collect()) == [1, 3, 20, 30]
+    assert [r.n for r in wh.read("t", slices=["c"]).collect()] == [30]
+    now = wh.catalog()["t"]["slices"]
+    assert now["a"] == first["a"] and now["none"] == first["none"] and now["b"] != first["b"]
+    wh.forget_old_versions()
+    assert wh.versions() == [wh.current()] and wh.read("t").count() == 4 and not wh.fs.exists(f"{wh.root}/v/{first['b']}")
+    with pytest.raises(PermissionError):  # another object doesn't delete what it hasn't written
+        Warehouse(spark, wh.root).forget_old_versions()
 
 
 def test_command_line_lists_and_runs_queries(spark, small, capsys):
