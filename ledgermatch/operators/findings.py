@@ -11,7 +11,10 @@ because a plain parse accepts trailing text ('5 findings: [...]' would be 5).
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
@@ -118,7 +121,7 @@ def parse_findings(payloads: DataFrame, max_findings: int = MAX_FINDINGS) -> Dat
 def apply_verdicts(findings: DataFrame, payloads: DataFrame, responses: DataFrame, evidence: DataFrame) -> DataFrame:
     """Merge each finding with the verdict at the same (run_id, position).
 
-    An object verdict overrides the finding's fields it carries; anything else
+    An object verdict overrides the finding's fields it carries, also with null; anything else
     (prose, an array, no reply) leaves the finding 'unverified' with the
     first 300 characters of the reply as explanation.
     """
@@ -133,24 +136,24 @@ def apply_verdicts(findings: DataFrame, payloads: DataFrame, responses: DataFram
     j = findings.join(verdicts, ["run_id", "position"], "left").join(ev, ["run_id", "position"], "left")
     v = F.col("v")
     is_obj = v.isNotNull()
-    est = F.when(is_obj, F.coalesce(_field(v, "estimated_impact_usd", "double"), F.col("estimated_impact_usd"))).otherwise(
-        F.col("estimated_impact_usd")
-    )
 
-    def override(name: str, col: str) -> Column:
-        return F.when(is_obj, F.coalesce(_field(v, name), F.col(col))).otherwise(F.col(col))
+    def override(name: str, absent: Column, kind: str = "string") -> Column:
+        """The verdict's field, NULL if it says null, or `absent` if it doesn't have one."""
+        says_null = F.is_variant_null(F.try_variant_get(v, f"$.{name}", "variant"))
+        return F.when(is_obj & says_null, F.lit(None).cast(kind)).when(is_obj, F.coalesce(_field(v, name, kind), absent)).otherwise(absent)
 
+    est = override("estimated_impact_usd", F.col("estimated_impact_usd"), "double")
     return j.select(
         "run_id",
         "position",
-        override("id", "finding_id").alias("finding_id"),
-        override("title", "title").alias("title"),
-        override("category", "category").alias("category"),
-        override("confidence", "confidence").alias("confidence"),
+        override("id", F.col("finding_id")).alias("finding_id"),
+        override("title", F.col("title")).alias("title"),
+        override("category", F.col("category")).alias("category"),
+        override("confidence", F.col("confidence")).alias("confidence"),
         est.alias("estimated_impact_usd"),
-        F.when(is_obj, F.coalesce(_field(v, "status"), F.lit("unverified"))).otherwise(F.lit("unverified")).alias("status"),
+        override("status", F.lit("unverified")).alias("status"),
         F.when(is_obj, _field(v, "explanation")).otherwise(F.substring("text", 1, EXPLANATION_CHARS)).alias("explanation"),
-        F.when(is_obj, F.coalesce(_field(v, "final_impact_usd", "double"), est)).otherwise(est).alias("final_impact_usd"),
+        override("final_impact_usd", est, "double").alias("final_impact_usd"),
         "evidence_ok",
     )
 
@@ -175,9 +178,10 @@ def verdict_tally(verified: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 # evidence --------------------------------------------------------------------------
-_RELATION = re.compile(r"'?UnresolvedRelation \[([^\]]*)\]")
-_QUOTED = re.compile(r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\"|`[^`]*`|--[^\n]*|/\*.*?\*/", re.S)
-_FORBIDDEN_CALL = re.compile(r"\b(reflect|try_reflect|java_method)`?\s*\(", re.I)
+#: Built-in functions that run other code or tell about the machine, which evidence has no use for.
+OUTSIDE_FUNCTIONS = {"reflect", "try_reflect", "java_method", "input_file_name", "python_worker_logs"}
+#: Queries that run at the same time.
+AT_ONCE = 8
 
 
 def normalize_query(sql: str | None) -> str:
@@ -188,35 +192,81 @@ def normalize_query(sql: str | None) -> str:
     return q
 
 
+@cache
+def _safe_functions(spark: SparkSession) -> frozenset[str]:
+    """Names of Spark's own scalar, aggregate and table functions that evidence may call."""
+    analysis = spark._jvm.org.apache.spark.sql.catalyst.analysis
+    registries = analysis.FunctionRegistry.builtin(), analysis.TableFunctionRegistry.builtin()
+    return frozenset(f.funcName().lower() for r in registries for f in _each(r.listFunction())) - OUTSIDE_FUNCTIONS
+
+
+def _each(many):
+    items = many.iterator()
+    while items.hasNext():
+        yield items.next()
+
+
+class _Guard:
+    """Walks a parsed query and refuses whatever reaches beyond the given tables.
+
+    It judges what Spark's parser made of the text, so comments, quoting and
+    literals can't hide or feign anything.  Every part of every node is
+    visited, and names that a WITH defines count only where it applies.
+    """
+
+    def __init__(self, spark: SparkSession, tables):
+        jvm = spark._jvm
+        self.tables = frozenset(t.lower() for t in tables)
+        self.is_many = jvm.java.lang.Class.forName("scala.collection.Iterable").isInstance
+        self.is_node = jvm.java.lang.Class.forName("scala.Product").isInstance
+        self.functions = _safe_functions(spark)
+
+    def why_not(self, part, names: frozenset = frozenset()) -> str | None:
+        """The first reason against this part of the plan, or None."""
+        if not isinstance(part, JavaObject):
+            return None
+        if self.is_many(part):
+            return next((why for p in _each(part) if (why := self.why_not(p, names))), None)
+        if not self.is_node(part):
+            return None
+        kind = part.getClass().getSimpleName()
+        if kind == "UnresolvedWith":
+            for relation in _each(part.cteRelations()):
+                own = relation.productElement(0).lower()
+                if why := self.why_not(relation.productElement(1), names | {own} if part.allowRecursion() else names):
+                    return why
+                names |= {own}
+            return self.why_not(part.child(), names)
+        if kind == "UnresolvedRelation":
+            name = ".".join(_each(part.multipartIdentifier()))
+            return None if name.lower() in self.tables | names else f"unknown table: {name}"
+        if kind in ("UnresolvedFunction", "UnresolvedTableValuedFunction"):
+            name = ".".join(_each(part.nameParts() if kind == "UnresolvedFunction" else part.name())).lower()
+            if name not in self.functions:
+                return f"rejected: function {name} is not allowed"
+        elif "UnresolvedIdentifier" in kind:
+            return "rejected: names must be written out, without IDENTIFIER"
+        elif "Insert" in kind or "ScriptTransformation" in kind or kind.endswith(("Command", "Statement")):
+            return f"rejected: {kind} is not a query"
+        return next((why for k in range(part.productArity()) if (why := self.why_not(part.productElement(k), names))), None)
+
+
 def guard_query(spark: SparkSession, sql: str | None, allowed_tables) -> str | None:
     """Why `sql` may not run read-only against `allowed_tables`, or None when it may.
 
-    Only a single statement whose first word is SELECT passes.  The tables it reads
-    are taken from Spark's own parse of it, subqueries included, so quoting, commas
-    and functions with FROM in their arguments are read as Spark reads them.
+    Only a single statement whose first word is SELECT passes, and only if all
+    tables it reads are allowed and all functions are Spark's own harmless ones.
     """
     q = normalize_query(sql)
     if not re.match(r"(?is)^select\b", q):
         return "rejected: only a single SELECT statement may run"
-    bare = _QUOTED.sub(" ", q)
-    if ";" in bare:
+    if q.endswith(";"):
         return "rejected: more than one statement"
-    if _FORBIDDEN_CALL.search(q):
-        return "rejected: reflection is not allowed"
     try:
         plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(q)
-        kind, tree = plan.getClass().getSimpleName(), plan.toString()
+        return _Guard(spark, allowed_tables).why_not(plan)
     except Exception as exc:  # a parse error is an evidence failure, not a job failure
         return _message(exc)
-    if kind.endswith("Command") or "Insert" in kind or kind.endswith("Statement"):
-        return f"rejected: {kind} is not a query"
-    if "ScriptTransformation" in tree:
-        return "rejected: scripts are not allowed"
-    allowed = {t.lower() for t in allowed_tables}
-    for name in _RELATION.findall(tree):
-        if name.lower() not in allowed:
-            return f"unknown table: {name}"
-    return None
 
 
 def _message(exc: Exception) -> str:
@@ -266,7 +316,8 @@ def collect_evidence(
     for name, df in relations.items():
         df.createOrReplaceTempView(name)
     texts = [r[0] for r in findings.select(F.coalesce("verification_sql", F.lit("")).alias("q")).distinct().collect()]
-    results = [(t, *run_query(spark, t, relations.keys(), max_rows)) for t in texts]
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        results = list(pool.map(lambda t: (t, *run_query(spark, t, relations.keys(), max_rows)), texts))
     ev = spark.createDataFrame(results, EVIDENCE_SCHEMA)
     return findings.select("run_id", "position", F.coalesce("verification_sql", F.lit("")).alias("query")).join(
         ev, "query", "left"

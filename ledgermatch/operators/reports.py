@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.money import MONEY_TYPE, cents, money, sum_money
+from ledgermatch.operators import staging
 
 DATE_TEXT = "yyyy-MM-dd"
 
@@ -220,3 +221,56 @@ def audit_context(summary_feed: DataFrame, anomalies: DataFrame) -> DataFrame:
         F.to_json(F.struct(*anomalies.columns), {"ignoreNullFields": "false"}).alias("record"),
     )
     return s.unionByName(a)
+
+
+def kept_with_meta(raw_server_logs: DataFrame) -> DataFrame:
+    """Staged payments with gateway and attempt of the very ledger row that was kept."""
+    meta = F.struct(F.col("meta.gateway").alias("gateway"), F.col("meta.attempt").alias("attempt")).alias("meta")
+    rows = staging.flatten_server_logs(staging.cluster_by_key(raw_server_logs, "tx_id"), meta)
+    kept = staging.latest_per_key(rows.withColumn("valid", F.col("reject_reason").isNull()), "tx_id", ["valid", *staging.server_order(), "meta"])
+    return kept.where("valid").select("tx_id", *staging.SERVER_TIEBREAK, "meta.gateway", "meta.attempt")
+
+
+def revenue_by_gateway(payments: DataFrame) -> DataFrame:
+    """Per gateway: payments, settled and failed amounts, and settled revenue without a client link."""
+    completed = F.col("status") == "completed"
+    return payments.groupBy("gateway").agg(
+        F.count(F.lit(1)).alias("payments"),
+        cents(sum_money("amount", completed)).alias("settled_revenue"),
+        cents(sum_money("amount", F.col("status") == "failed")).alias("failed_amount"),
+        cents(sum_money("amount", completed & F.col("ext_id").isNull())).alias("unlinked_revenue"),
+    )
+
+
+def retry_outcomes(payments: DataFrame, events: DataFrame) -> DataFrame:
+    """Per intent with several payments: how they began and ended, what a retry recovered and what was charged twice.
+
+    An intent has few payments, so their list is small; intents with one are
+    dropped before the join.
+    """
+    one = F.struct("tx_timestamp", F.col("attempt").isNull().alias("last"), "attempt", "tx_id", "status", "amount")
+    tries = payments.where(F.col("ext_id").isNotNull()).groupBy(F.col("ext_id").alias("event_id")).agg(F.sort_array(F.collect_list(one)).alias("tries")).where(F.size("tries") > 1)
+    intents = events.where(F.col("event_name") == "purchase_intent").select("event_id")
+    done = F.filter("tries", lambda t: t.status == "completed")
+    first = F.get(done, F.lit(0))
+    twice = F.aggregate(F.slice(done, 2, F.greatest(F.size(done), F.lit(1))), F.lit(0).cast(MONEY_TYPE), lambda total, t: (total + t.amount.cast(MONEY_TYPE)).cast(MONEY_TYPE))
+    return tries.join(intents, "event_id", "left_semi").select(
+        "event_id",
+        F.size("tries").cast("long").alias("payments"),
+        F.col("tries")[0].status.alias("first_status"),
+        F.element_at("tries", -1).status.alias("final_status"),
+        F.when(first.attempt > 1, cents(money(first.amount))).otherwise(0.0).alias("recovered_amount"),
+        cents(twice).alias("double_charged_amount"),
+    )
+
+
+def audit_reliability(verified: DataFrame) -> DataFrame:
+    """Per category and stated confidence: how findings held up, and estimated next to final impact of the confirmed ones."""
+    status, confirmed = F.col("status"), F.col("status") == "confirmed"
+    return verified.groupBy("category", "confidence").agg(
+        F.count(F.lit(1)).alias("findings"),
+        *[F.count_if(status == s).alias(s) for s in ("confirmed", "retracted", "revised", "unverified")],
+        F.count_if(confirmed & ~F.col("evidence_ok")).alias("confirmed_without_evidence"),
+        cents(sum_money("estimated_impact_usd", confirmed)).alias("estimated_impact_usd"),
+        cents(sum_money("final_impact_usd", confirmed)).alias("final_impact_usd"),
+    )

@@ -88,11 +88,11 @@ def flatten_client_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def flatten_server_logs(raw: DataFrame) -> DataFrame:
+def flatten_server_logs(raw: DataFrame, *more: Column) -> DataFrame:
     """Typed, flat ledger rows with the first failed rule in `reject_reason`.
 
     Promotes meta.ext_id (NULL when meta is NULL); gateway and attempt are
-    dropped.
+    dropped, unless `more` asks for them.
     """
     ts = iso_instant_utc(F.col("timestamp"))
     reason = (
@@ -112,6 +112,7 @@ def flatten_server_logs(raw: DataFrame) -> DataFrame:
         "received_at",
         "batch_file",
         reason.alias("reject_reason"),
+        *more,
     )
 
 

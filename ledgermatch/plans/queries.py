@@ -213,6 +213,14 @@ def gap_by_user_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.gap_by_user_day(model(spark, root).fct_reconciliation)
 
 
+def revenue_by_gateway(spark: SparkSession, root: str) -> DataFrame:
+    return reports.revenue_by_gateway(reports.kept_with_meta(read_table(spark, root, "server_logs")))
+
+
+def retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.retry_outcomes(reports.kept_with_meta(read_table(spark, root, "server_logs")), model(spark, root).stg_client_events)
+
+
 # quality -------------------------------------------------------------------------------
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables.load(spark, root)
@@ -361,16 +369,16 @@ def parse_findings(spark: SparkSession, root: str, max_findings: int = findings.
     return findings.parse_findings(findings.extract_json_payloads(_responses(spark, root)), max_findings)
 
 
-def _audit(spark: SparkSession, root: str) -> Warehouse:
+def _audit(spark: SparkSession, root: str, max_rows: int = findings.MAX_EVIDENCE_ROWS) -> Warehouse:
     """Build and publish the marts, then run the audit job against them."""
     wh = fresh_warehouse(spark, "audit")
     jobs.build_marts(spark, wh, RawTables.load(spark, root))
-    jobs.audit_loop(spark, wh, _responses(spark, root))
+    jobs.audit_loop(spark, wh, _responses(spark, root), max_rows=max_rows)
     return wh
 
 
-def collect_evidence(spark: SparkSession, root: str) -> DataFrame:
-    return _audit(spark, root).read("audit_evidence")
+def collect_evidence(spark: SparkSession, root: str, max_rows: int = findings.MAX_EVIDENCE_ROWS) -> DataFrame:
+    return _audit(spark, root, max_rows).read("audit_evidence")
 
 
 def apply_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -381,6 +389,10 @@ def confirmed_findings(spark: SparkSession, root: str) -> DataFrame:
     return _audit(spark, root).read("confirmed_findings")
 
 
+def audit_reliability(spark: SparkSession, root: str) -> DataFrame:
+    return reports.audit_reliability(_audit(spark, root).read("verified_findings"))
+
+
 def verdict_tally(spark: SparkSession, root: str) -> DataFrame:
     return _audit(spark, root).read("verdict_tally")
 

@@ -14,7 +14,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 # Relations that are building blocks, not queries.
-BUILDING_BLOCKS = {"client_flat", "client_checked", "server_flat", "server_checked"}
+BUILDING_BLOCKS = {"client_flat", "client_checked", "server_flat", "server_checked", "kept_meta"}
 
 
 @cache

@@ -59,6 +59,34 @@ def test_guard_allows_only_single_selects(spark):
     assert findings.guard_query(spark, "SELECT ';' AS semi FROM t", allowed) is None
 
 
+def test_guard_judges_the_parsed_query_not_its_text(spark):
+    # queries as a careless or hostile reply might hold them, made up for the test
+    refused = [
+        "SELECT * FROM IDENTIFIER('parquet.`/path`')", "SELECT IDENTIFIER('reflect')('java.lang.System', 'getenv')", "SELECT reflect/**/('java.lang.System', 'getenv')",
+        "SELECT `reflect`('a', 'b')", "SELECT system.builtin.reflect('a', 'b')", "SELECT sum(n) OVER w FROM t WINDOW w AS (PARTITION BY java_method('a', 'b'))",
+        "SELECT n FROM t ORDER BY try_reflect('a', 'b')", "SELECT (SELECT max(n) FROM hidden) FROM t", "SELECT * FROM t, LATERAL (SELECT * FROM hidden)",
+        "SELECT * FROM hidden WHERE EXISTS (WITH hidden AS (SELECT 1) SELECT * FROM hidden)", "SELECT TRANSFORM(n) USING 'cat' FROM t", "SELECT * FROM t UNION SELECT * FROM hidden", "SELECT 1;;",
+    ]
+    for q in refused:
+        assert findings.guard_query(spark, q, ["t"]), q
+    accepted = [
+        "SELECT * FROM (WITH a AS (SELECT n FROM t), b AS (SELECT * FROM a) SELECT * FROM b)", "SELECT 'UnresolvedRelation [x]' AS text FROM t", "SELECT 'reflect(1)' AS text FROM T",
+        "SELECT round(avg(n), 2), date_trunc('day', current_date()), extract(year FROM current_date()) FROM t GROUP BY ALL", "SELECT * FROM explode(array(1, 2))",
+    ]
+    for q in accepted:
+        assert findings.guard_query(spark, q, ["t"]) is None, q
+
+
+def test_a_null_in_a_verdict_replaces_the_findings_value(spark):
+    reply = '[{"id": "F1", "title": "T", "category": "c", "estimated_impact_usd": 5, "verification_sql": "SELECT 1"}, {"id": "F2", "title": "U", "estimated_impact_usd": 7}]'
+    resp = _responses(spark, [("r", 0, reply), ("r", 1, '{"title": null, "status": "confirmed", "final_impact_usd": null}'), ("r", 2, '{"estimated_impact_usd": null, "status": null}')])
+    payloads = findings.extract_json_payloads(resp)
+    f = findings.parse_findings(payloads)
+    v = {r.position: r for r in findings.apply_verdicts(f, payloads, resp, findings.collect_evidence(spark, f, {"t": spark.range(1)})).collect()}
+    assert (v[1].title, v[1].category, v[1].estimated_impact_usd, v[1].final_impact_usd, v[1].status) == (None, "c", 5.0, None, "confirmed")
+    assert (v[2].title, v[2].estimated_impact_usd, v[2].final_impact_usd, v[2].status) == ("U", None, None, None)
+
+
 def test_evidence_rows_capped_and_errors_recorded(spark):
     t = spark.createDataFrame([(i, i * 1.5, None if i % 2 else f"x{i}") for i in range(29)], "id int, val double, label string")
     f = spark.createDataFrame(
