@@ -92,6 +92,7 @@ def predict(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
     """doc_id, lang_pred and score: the best cosine's share of all positive ones.
 
     A null text, one without a letter, or no known profile at all gives 'und' and 0.
+    Any other text gets a known language, with score 0 if it resembles none.
     Ties go to the language that comes first by name.
     """
     names, matrix = [*known, UNKNOWN], np.stack([*known.values(), np.zeros(DIMENSIONS)]).T
@@ -103,10 +104,13 @@ def predict(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFrame:
                 letters, joint, row = triples([x or "" for x in part["text"].to_pylist()])
                 seen, column = np.unique(joint, return_inverse=True)
                 inner = np.concatenate([np.zeros((0, len(names))), *(bind(seen[k : k + 4096], letters).astype(np.float64) @ matrix for k in range(0, len(seen), 4096))])
-                cosine = np.stack([np.bincount(row, inner[column, k], minlength=len(part)) for k in range(len(names))], 1).clip(0)
-                total = cosine.sum(1)
-                best = np.where(total > 0, cosine.argmax(1), len(names) - 1)
-                share = cosine.max(1) / np.where(total > 0, total, 1)
+                cosine = np.stack([np.bincount(row, inner[column, k], minlength=len(part)) for k in range(len(names))], 1)
+                has_letter = np.bincount(row, minlength=len(part)) > 0
+                # the last column stands for no language; it wins only where there is nothing to compare
+                best = np.where(has_letter, cosine[:, : max(1, len(names) - 1)].argmax(1), len(names) - 1)
+                positive = cosine.clip(0)
+                total = positive.sum(1)
+                share = positive.max(1) / np.where(total > 0, total, 1)
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "lang_pred": pa.array([names[k] for k in best], pa.string()), "score": share})
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(label, "doc_id long, lang_pred string, score double")

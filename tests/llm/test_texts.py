@@ -80,6 +80,9 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[k].lang_pred == lang and 0 < got[k].score <= 1 for k, _, lang in texts)
     assert {(got[k].lang_pred, got[k].score) for k in (900, 901, 902)} == {("und", 0.0)}
     assert predict(docs, {}).where("lang_pred != 'und'").count() == 0
+    rare = spark.createDataFrame([(k, t) for k, t in enumerate(["Ж", "한", "ⴰ", "12 3", "", None])], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred != "und" for r in predict(rare, profiles(docs)).collect()}
+    assert found == {0: True, 1: True, 2: True, 3: False, 4: False, 5: False}
 
 
 def test_unreliable_labellers_lose_their_say():
