@@ -44,14 +44,6 @@ def sum_money(c: Column | str, when: Column | None = None, zero: bool = True) ->
     return F.coalesce(s, F.lit(0).cast(MONEY_TYPE)) if zero else s
 
 
-def mean_money(c: Column | str, when: Column | None = None) -> Column:
-    """Exact mean of an amount column; NULL when there is no value."""
-    v = money(c)
-    if when is not None:
-        v = F.when(when, v)
-    return F.avg(v)
-
-
 def whole_cents(c: Column | str) -> Column:
     """An exact decimal amount as a whole number of cents, rounded half up."""
     return (F.round(_col(c), 2) * 100).cast(WHOLE_TYPE)

@@ -123,7 +123,7 @@ def fct_user_journey(enriched: DataFrame, txns: DataFrame) -> DataFrame:
     """Per user and day: client funnel next to the ledger outcome, with stage flags."""
     c = client_daily_activity(enriched)
     s = server_daily_activity(txns)
-    j = c.join(s, ["user_id", "activity_date"], "full")
+    j = combine_on_keys(c, s, ["user_id", "activity_date"])
     z = F.lit(0).cast("long")
     out = j.select(
         "user_id",
@@ -168,7 +168,7 @@ def dim_users(enriched: DataFrame, txns: DataFrame) -> DataFrame:
     """Every user seen by either system, zero-filled, with presence flags."""
     c = user_event_summary(enriched).withColumn("_c", F.lit(True))
     s = int_user_transaction_summary(txns).withColumn("_s", F.lit(True))
-    j = c.join(s, "user_id", "full")
+    j = combine_on_keys(c, s, ["user_id"])
     z = F.lit(0).cast("long")
     return j.select(
         "user_id",
