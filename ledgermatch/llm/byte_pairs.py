@@ -41,7 +41,10 @@ def read_merges(path: str) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndar
 
 def replay(words: list[bytes], merges: tuple) -> list[bytes]:
     """Token ids of every word, as little-endian 32-bit integers."""
-    _, single, pairs, merged = merges
+    tokens, single, pairs, merged = merges
+    early = np.zeros(len(tokens), bool)  # tokens that can merge into one of a lower rank
+    for part in (pairs >> 32, pairs & 0xFFFFFFFF):
+        early[part[merged < part]] = True
     size = np.array([len(w) for w in words])
     token = single[np.frombuffer(b"".join(words), np.uint8)]
     word = np.repeat(np.arange(len(words), dtype=np.int32), size)
@@ -89,9 +92,13 @@ def replay(words: list[bytes], merges: tuple) -> list[bytes]:
         if not len(at):
             continue
         again = word[at[1:]] == word[at[:-1]]
-        if again.any():  # one merge a word at a time, leftmost first
+        several = again.any()
+        if several and early[rank]:  # one merge a word at a time, leftmost first
             add(at[1:][again], makes[at[1:][again]])
             at = at[np.concatenate([[True], ~again])]
+        elif several:  # all at once; of pairs that overlap every second one, from the left
+            first = np.flatnonzero(np.concatenate([[True], after[at[:-1]] != at[1:]]))
+            at = at[(np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))) % 2 == 0]
         gone = after[at]
         token[at] = rank
         token[gone] = makes[gone] = -1
@@ -99,7 +106,8 @@ def replay(words: list[bytes], merges: tuple) -> list[bytes]:
         inner = follow < n
         before[follow[inner]] = at[inner]
         left = before[at]
-        enter(np.concatenate([at, left[left < n]]))
+        changed = np.concatenate([at, left[left < n]])
+        enter(np.unique(changed) if several else changed)
     alive = token >= 0
     cut = np.concatenate([[0], np.cumsum(np.bincount(word[alive], minlength=len(words)))]) * 4
     data = token[alive].astype("<u4").tobytes()
