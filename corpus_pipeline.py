@@ -23,8 +23,9 @@ from ledgermatch.session import shared_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop junk and toxic documents."""
-    scored = score(docs.withColumn("text", F.col("text").cast("string")), fit(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return scored.where("junk < 0.5 and toxic < 0.5").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), F.col("text").cast("string").alias("text"))
+    scored = score(whole, fit(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return scored.where("junk < 0.5 and toxic < 0.5").select("doc.*")
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

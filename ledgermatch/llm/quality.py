@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgermatch.llm.near_copies import LOWER
 from ledgermatch.llm.templates import IS_UPPER, IS_WORD, hashes
@@ -208,8 +209,7 @@ def score(docs: DataFrame, model: dict[str, tuple]) -> DataFrame:
                     out[head].append(np.where(t.tokens > 0, 1 / (1 + np.exp(-odds)), float(head == 0)))
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(np.concatenate(x)) for x in out)], [*batch.schema.names, "junk", "toxic"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, junk double, toxic double")
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("junk", DoubleType()), StructField("toxic", DoubleType())]))
 
 
 def classify(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
