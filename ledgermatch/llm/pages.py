@@ -40,7 +40,11 @@ ASIDE_WORDS = re.compile(
     re.I,
 )
 HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: Comments, sections and tags.  Quotes count only behind an equals sign.  No part is ever tried a second time, and what is left open ends with the page.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S)
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)")
+#: Silent elements whose content is no markup.
+RAW = frozenset("script style title textarea iframe".split())
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 SPACE = re.compile(r"\s+")
@@ -63,6 +67,25 @@ class Mark:
     place: str | None = None
 
 
+def behind(page: str, at: int, tag: str, parent: str) -> int:
+    """Where the silent element that begins before `at` ends: behind its end tag or, if that is missing, at its parent's."""
+    if tag in RAW:
+        close = re.compile(rf"</{tag}(?:\s[^>]*)?>", re.I).search(page, at)
+        return close.end() if close else (at if tag == "title" else len(page))
+    inside = 0
+    for m in TAG.finditer(page, at):
+        name = m[2].lower()
+        if name == tag and m[1]:
+            return (page.find(">", m.end()) + 1) or len(page)
+        if tag == "head" and name == "body":
+            return m.start()
+        if name == parent:
+            inside += -1 if m[1] else 1
+            if inside < 0:
+                return m.start()
+    return at if tag == "head" else len(page)
+
+
 def blocks(page: str) -> list[tuple[str, int, str | None]]:
     """(text, linked characters, place) of every block; place is 'main', 'aside' or None."""
     out: list[tuple[str, int, int]] = []
@@ -88,7 +111,7 @@ def blocks(page: str) -> list[tuple[str, int, str | None]]:
         at = m.end()
         if not m[2]:
             if m[0].startswith("<![CDATA["):
-                text.append(html.escape(m[0][9:-3]))
+                text.append(html.escape(m[0][9:].removesuffix("]]>")))
             continue
         tag, rest = m[2].lower(), m[3]
         if tag in BLOCKS:
@@ -102,8 +125,8 @@ def blocks(page: str) -> list[tuple[str, int, str | None]]:
                     place = stack[-1][1] if stack else 0
                     break
         elif tag in SILENT:
-            close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = close.end() if close else (at if tag in ("head", "title") or rest.endswith("/") else len(page))
+            if not rest.endswith("/"):
+                at = behind(page, at, tag, stack[-1][0] if stack else "")
         elif tag == "a":
             links += 1
         elif tag in BLOCKS and tag not in VOID:

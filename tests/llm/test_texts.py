@@ -3,13 +3,14 @@
 import base64
 import os
 import random
+import time
 import zlib
 
 import numpy as np
 import pytest
 import tiktoken
 
-from ledgermatch.llm.byte_pairs import PATTERN, decode, encode
+from ledgermatch.llm.byte_pairs import PATTERN, decode, encode, read_merges, replay
 from ledgermatch.llm.languages import predict, profiles
 from ledgermatch.llm.pages import extract, main_text
 from ledgermatch.llm.quality import classify, reliability
@@ -41,6 +42,8 @@ def test_main_text(spark):
         (f"<div><p>{STORY}</p></div><section id=comments><h2>Comments</h2><article><p>{STORY * 3}</p></article></section>", STORY),
         (f"<div class=cookies><p>{STORY}</p></div><p>Short.</p>", "Short."),
         ("<nav>Home</nav><div><p>Short text.</p></div>", "Short text."),
+        (f"<body><div><button>Menu</div><article><p>{STORY}</p></article>", STORY),
+        (f"<svg/><article><p>{STORY}</p></article><svg><text>Logo</text></svg>", STORY),
         ("<div><a href=a>Новости</a></div><div><p>Старая гавань была сердцем города.</p><p>Она и сейчас там.</p></div><footer>2024</footer>", "Старая гавань была сердцем города.\nОна и сейчас там."),
     ],
 )
@@ -48,6 +51,25 @@ def test_main_text_of_wrapped_and_short_pages(page, want):
     assert main_text(page) == want
 
 
+@pytest.mark.parametrize("broken", ['<a href="', "<a href='x\" ", "<![CDATA[", "<a ", "<button>", "<!x"])
+def test_time_for_broken_markup_grows_with_the_page(broken):
+    begin = time.monotonic()
+    assert main_text(f"<p>{STORY}</p>" + broken * 100_000).startswith(STORY)
+    assert time.monotonic() - begin < 10
+
+
+def test_long_words_are_encoded_like_short_ones():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    whole, merges, rng = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), read_merges(path), random.Random(4)
+    words = ["a" * 40_000, "=" * 40_001, "ab" * 20_000, *("".join(rng.choices("abcdehinorst", k=rng.randint(50, 3000))) for _ in range(50))]
+    begin = time.monotonic()
+    found = replay([w.encode() for w in words], merges)
+    assert time.monotonic() - begin < 10
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [whole.encode_ordinary(w) for w in words]
+
+
 def test_tokens_are_those_of_the_reference_tokenizer(docs):
     rng = random.Random(3)
     bits = [" ", " ", "\n", "\t", "a", "b'll", "12", "²", ".", "é", "  ", "the", "　", "'s", "<|endoftext|>", "😀"]
