@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch.llm.blocks import ANSWERS, PRINTS, answers, in_blocks, joined, print_rows, sorted_block
 from ledgermatch.llm.components import components, settled
-from ledgermatch.llm.vectors import STEP, U64, grouping, mix, prefix_hash, span_hash, text_bytes, window_hash, words
+from ledgermatch.llm.vectors import STEP, U64, by_size, grouping, mix, prefix_hash, span_hash, text_bytes, window_hash, words
 
 SHINGLE = 5
 #: Similar: 100 * intersection >= 75 * union, which is 7 * intersection >= 3 * (sum of the sizes).
@@ -69,11 +69,12 @@ def row_sums(values: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def describe(table: pa.Table) -> pa.Table:
+def describe(batches):
     """Size and 128-bit fingerprint of every document's set."""
-    s = Shingles(table)
-    one, two = (row_sums(mix(s.prints ^ U64(k)), s.rows, len(table)).view(np.int64) for k in (1, 2))
-    return pa.table({"doc_id": s.table["doc_id"], "block": s.table["block"], "n_shingles": s.sizes, "one": one, "two": two})
+    for table in by_size(batches):
+        s = Shingles(table)
+        one, two = (row_sums(mix(s.prints ^ U64(k)), s.rows, len(table)).view(np.int64) for k in (1, 2))
+        yield from pa.table({"doc_id": s.table["doc_id"], "block": s.table["block"], "n_shingles": s.sizes, "one": one, "two": two}).to_batches()
 
 
 def tree_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +134,7 @@ def similar_sets(docs: DataFrame) -> DataFrame:
     doc_id are left out, since nothing could name them.  Other columns are ignored.
     """
     rows, n = in_blocks(docs.where("doc_id is not null"))
-    sets = settled(rows.groupBy("block").applyInArrow(describe, "doc_id long, block int, n_shingles long, one long, two long"))
+    sets = settled(rows.mapInArrow(describe, "doc_id long, block int, n_shingles long, one long, two long"))
     classes = sets.where("n_shingles > 0").groupBy("n_shingles", "one", "two").agg(F.min(F.struct("doc_id", "block")).alias("first"))
     firsts = classes.groupBy("first.block").agg(F.collect_list("first.doc_id").alias("ids"))  # at most a block's documents
 

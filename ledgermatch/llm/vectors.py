@@ -12,6 +12,7 @@ import ctypes
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 U64 = np.uint64
 _RNG = np.random.default_rng(20240229)
@@ -23,14 +24,29 @@ STEP = U64(0xD6E8FEB86659FD93)
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 
+
 def return_memory() -> None:
-    """Have large arrays go back to the system once they are freed.
+    """Give freed memory back to the system, and have large arrays go back as soon as they are freed.
 
-    Python workers outlive their tasks, and the C library would keep such memory for
-    them, beside what the executor needs next.
+    Python workers outlive their tasks.  The C library and Arrow would keep such memory
+    for them, beside what the executor needs next.
     """
-    with contextlib.suppress(AttributeError, OSError):  # not every C library has this setting
-        ctypes.CDLL(None).mallopt(-3, 1 << 20)
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # not every C library has these settings
+        c = ctypes.CDLL(None)
+        c.mallopt(-3, 1 << 20)
+        c.malloc_trim(0)
+
+
+def by_size(batches, size: int = 8_000_000):
+    """The rows of the batches, in tables of about `size` bytes of text, or more where one text is longer."""
+    for batch in batches:
+        lengths = pa.compute.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(lengths, dtype=np.int64) // size
+        cut = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(part) else []
+        for a, b in zip(cut[:-1], cut[1:]):
+            yield pa.Table.from_batches([batch.slice(a, b - a)])
+    return_memory()
 
 
 def powers(base: int, n: int) -> np.ndarray:
