@@ -14,6 +14,7 @@ delivery is newest.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,23 @@ FEED_SPECS = {"client_events": CLIENT_FEED, "server_logs": SERVER_FEED}
 
 def read_feed_stream(spark: SparkSession, landing: str, feed: FeedSpec, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
     """The delivery files of a landing folder as a stream, with the feed's declared schema."""
-    r = spark.readStream.schema(feed.schema).format(fmt)
+    # folders named like partitions only sort the files; what a row holds is in its file
+    r = spark.readStream.schema(feed.schema).format(fmt).option("recursiveFileLookup", True)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
     return r.load(landing).select(*[f.name for f in feed.schema.fields])
 
 
+@contextmanager
+def stored(batch: DataFrame):
+    """A micro-batch that is read from its files once, however many tables are written from it."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 class KeyedStore:
     """Deltas and quarantine slices of one feed under `root`, one folder per batch.
 
@@ -164,7 +176,8 @@ def start_keyed_stream(stream: DataFrame, store: KeyedStore, checkpoint: str, av
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        delta = store.apply(batch, batch_id)
+        with stored(batch) as rows:
+            delta = store.apply(rows, batch_id)
         if on_batch is not None:
             on_batch(delta, batch_id)
 

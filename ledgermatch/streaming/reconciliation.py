@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermatch.operators import marts, reconcile
 from ledgermatch.plans.jobs import put, replace_facts
 from ledgermatch.sources.warehouse import Warehouse, begin
-from ledgermatch.streaming.keyed import CLIENT_FEED, SERVER_FEED, KeyedStore, read_feed_stream
+from ledgermatch.streaming.keyed import CLIENT_FEED, SERVER_FEED, KeyedStore, read_feed_stream, stored
 
 
 def combined_stream(client: DataFrame, server: DataFrame) -> DataFrame:
@@ -52,10 +52,9 @@ class ReconciliationState:
         self.wh = Warehouse(spark, f"{root}/published")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        c_rows = batch.where(F.col("feed") == "client_events").select("client.*")
-        s_rows = batch.where(F.col("feed") == "server_logs").select("server.*")
-        c_delta = self.client.apply(c_rows, batch_id)
-        s_delta = self.server.apply(s_rows, batch_id)
+        with stored(batch) as rows:
+            c_delta = self.client.apply(rows.where(F.col("feed") == "client_events").select("client.*"), batch_id)
+            s_delta = self.server.apply(rows.where(F.col("feed") == "server_logs").select("server.*"), batch_id)
         payments = self.server.table()
         if payments is None:
             return
@@ -65,6 +64,8 @@ class ReconciliationState:
         self._refresh(affected, payments)
 
     def _refresh(self, affected: DataFrame, payments: DataFrame) -> None:
+        build = begin(self.wh)
+        affected = build.pin(affected)
         # Only the affected payments and the intents they name are re-ranked;
         # both semi-joins are on the stores' keys, so they apply before the
         # newest-row windows rather than after.
@@ -78,9 +79,8 @@ class ReconciliationState:
             named = stg_s.where(F.col("ext_id").isNotNull()).select(F.col("ext_id").alias("event_id")).distinct()
             intents = events.join(named, "event_id", "left_semi").drop("received_at", "batch_file")
         fresh = reconcile.fct_reconciliation(stg_s, intents)
-        build = begin(self.wh)
         if self.wh.has(self.FACTS):
-            replace_facts(build, fresh, build.pin(affected))
+            replace_facts(build, fresh, affected)
         else:
             put(build, self.SUMMARY, marts.fct_revenue_summary(put(build, self.FACTS, fresh)))
         if build.catalog:

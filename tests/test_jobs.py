@@ -13,6 +13,7 @@ from ledgermatch.plans.model import Model
 from ledgermatch.session import shared_dir
 from ledgermatch.sources.tables import RawTables
 from ledgermatch.sources.warehouse import Warehouse, begin
+from ledgermatch.streaming.keyed import CLIENT_FEED, KeyedStore, stored
 
 
 def _wh(spark):
@@ -166,3 +167,18 @@ def test_failed_refresh_keeps_previous_tables(spark, small):
     with pytest.raises(Exception):
         jobs.daily_refresh(spark, wh, broken)
     assert wh.current() == before
+
+
+def test_a_micro_batch_is_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = client_df(spark, [client_row("e1"), client_row("e2", user=None)]).coalesce(1)
+    store = KeyedStore(spark, f"{shared_dir(spark)}/store-{uuid.uuid4().hex[:8]}", CLIENT_FEED)
+    with stored(rows.mapInArrow(count, rows.schema)) as batch:
+        store.apply(batch, 0)
+    assert (store.table().count(), store.quarantine().count(), read.value) == (1, 1, 2)
