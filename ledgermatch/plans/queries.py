@@ -62,8 +62,8 @@ def quarantine_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_as_of_delivery(spark: SparkSession, root: str, cutoff: str = DEFAULT_AS_OF) -> DataFrame:
-    raw = RawTables.load(spark, root)
-    return staging.keyed_client_events(staging.flatten_client_events(raw.client_events.where(F.col("received_at") <= _utc(cutoff))))
+    delivered = RawTables.load(spark, root).client_events.where(F.col("received_at") <= _utc(cutoff))
+    return staging.keyed_client_events(staging.flatten_client_events(staging.cluster_by_key(delivered, "event_id")))
 
 
 def property_inventory(spark: SparkSession, root: str) -> DataFrame:

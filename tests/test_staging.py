@@ -1,5 +1,6 @@
 
 from ledgermatch.operators import staging
+from ledgermatch.plans import queries
 from ledgermatch.plans.model import Model
 from ledgermatch.sources.tables import RawTables
 
@@ -116,3 +117,9 @@ def test_enforce_contract_quarantines_or_raises(spark):
     assert sorted(r.reject_reason for r in bad.collect()) == ["bad_v", "missing_k"]
     with pytest.raises(Exception):
         staging.enforce_contract(df, ["k"], {"v": "double"}, on_error="raise").collect()
+
+
+def test_past_events_are_spread_over_tasks_before_they_are_sorted(spark, small, capsys):
+    queries.events_as_of_delivery(spark, small).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange"):]
