@@ -169,6 +169,14 @@ def test_failed_refresh_keeps_previous_tables(spark, small):
     assert wh.current() == before
 
 
+def test_sliced_tables_are_written_where_their_rows_are(spark):
+    build = begin(Warehouse(spark, f"{shared_dir(spark)}/slices-{uuid.uuid4().hex[:8]}"))
+    got = build.write("t", spark.range(0, 40, 1, 4), F.col("id") % 2)
+    # a file per task and slice: no row went to another task
+    held = [sorted(r.ids) for r in got.groupBy(F.input_file_name()).agg(F.collect_list("id").alias("ids")).collect()]
+    assert sorted(held) == sorted([i for i in range(start, start + 10) if i % 2 == odd] for start in range(0, 40, 10) for odd in (0, 1))
+
+
 def test_a_micro_batch_is_read_once(spark):
     read = spark.sparkContext.accumulator(0)
 
