@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgermatch.operators import staging
 from ledgermatch.sources import schemas
@@ -115,6 +116,22 @@ class KeyedStore:
             self.compact(batch_id)
         return self.spark.read.parquet(delta_path)
 
+    def newest(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """For every key of a batch's delta, the newest row delivered up to that batch.
+
+        Only rows received no earlier than the delta's first one can outrank a
+        row of it.  In a feed that arrives in order there are none, so a batch
+        costs what it holds, however much is stored.
+        """
+        first, undated = delta.agg(F.min(F.unix_micros("received_at")), F.count_if(F.col("received_at").isNull())).first()
+        rivals = self.spark.read.schema(StructType([*delta.schema, StructField("batch", LongType())])).parquet(self.deltas).where(F.col("batch") < batch_id)
+        if not undated:
+            rivals = rivals.where(F.col("received_at") >= F.timestamp_micros(F.lit(first)))
+        if rivals.isEmpty():
+            return delta
+        rivals = rivals.select(delta.columns).join(delta.select(self.feed.key), self.feed.key, "left_semi")
+        return staging.latest_per_key(delta.unionByName(rivals), self.feed.key, self.feed.order()).select(delta.columns)
+
     def _base(self) -> int | None:
         done = []
         for name in self.fs.list_names(self.bases):
