@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, and formats learned from what those patterns find.
 
 The patterns' matches are labelled credentials.  Their prefix tree counts how often each
-beginning goes on with each character or ends.  States whose counts agree within the
+beginning goes on with each character or ends, over all of them.  States whose counts agree within the
 Hoeffding bound are merged, with all that follows them, until a small probabilistic
 automaton is left; it gives every string a probability.  A second automaton learns from
 ordinary long strings of the same texts.  Every string that no pattern matched is then
@@ -11,8 +11,9 @@ scored by both, and taken for a secret if its odds speak for a credential.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from math import log, sqrt
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +34,8 @@ WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 #: What else may be a secret: strings of the characters that credentials have.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 SYMBOLS = 67  # those characters, and the end
-#: Strings of each kind that an automaton learns from, and their greatest length.
-SAMPLE, LONGEST = 1000, 256
+#: A beginning is a state of its own if one in so many strings has it, up to this length; behind it, strings start anew.
+SHARE, DEEPEST = 1000, 256
 #: Significance of a difference between states, and how sure a secret must be.
 ALPHA, CERTAINTY = 0.05, 0.99
 FOUND = "array<struct<kind string, start int, end int, text string>>"
@@ -62,19 +63,32 @@ def find(text: str) -> list[dict]:
 class Automaton:
     """A probabilistic automaton: per state how many strings end there, and count and target by next character."""
 
-    def __init__(self, strings: list[str]):
+    def __init__(self, beginnings: list[str]):
+        """The prefix tree of these beginnings, without counts."""
         self.ends, self.next = [0], [{}]
-        for s in strings:
-            at = 0
-            for c in s:
-                count, to = self.next[at].get(c, (0, len(self.next)))
-                if not count:
-                    self.ends.append(0)
-                    self.next.append({})
-                self.next[at][c] = count + 1, to
-                at = to
-            self.ends[at] += 1
-        self.merge()
+        states = {"": 0}
+        for text in sorted(beginnings):
+            states[text] = self.next[states[text[:-1]]][text[-1]] = self.add()
+        self.next = [{c: (0, to) for c, to in edges.items()} for edges in self.next]
+
+    def add(self) -> int:
+        self.ends.append(0)
+        self.next.append({})
+        return len(self.ends) - 1
+
+    def count(self, steps: dict[tuple[int, str], int], outside: int | None) -> None:
+        """Take over how often each state was left by each character, or ended ("").
+
+        Characters that a state doesn't know lead to the state `outside`, or each to a new one.
+        """
+        self.ends, self.next = [0] * len(self.ends), [{c: (0, to) for c, (_, to) in edges.items()} for edges in self.next]
+        for (state, c), n in sorted(steps.items()):
+            if not c:
+                self.ends[state] = n
+            elif c in self.next[state]:
+                self.next[state][c] = n, self.next[state][c][1]
+            else:
+                self.next[state][c] = n, self.add() if outside is None else outside
 
     def total(self, state: int) -> int:
         return self.ends[state] + sum(count for count, _ in self.next[state].values())
@@ -155,21 +169,88 @@ def likelihood(table: dict, text: str) -> float:
     return total + table[state][0]
 
 
-def automata(found: DataFrame) -> tuple[dict[str, dict], float]:
-    """An automaton for each kind of string found, and the odds of ordinary strings to credentials.
+def beginnings(strings: DataFrame, least: dict[str, int]) -> dict[str, list[str]]:
+    """Per kind, what at least so many of its different strings begin with.
+
+    Spark sorts the strings, so those with the same beginning are neighbours.  Each task
+    counts its own, and adds what its first and last string begin with: only that can go
+    on in another task.
+    """
+
+    def read(batches):
+        out, kind, last, since, n = [], None, "", [], 0  # since: number of the first string with each beginning of `last`
+
+        def close(depth, all_of_them=False):
+            for d in range(depth, len(last)):
+                if since[d] and n - since[d] < least[kind] and not all_of_them:
+                    break
+                out.append((kind, last[: d + 1], n - since[d]))
+
+        for batch in batches:
+            for k, text in zip(batch["kind"].to_pylist(), batch["text"].to_pylist()):
+                text = text[:DEEPEST]
+                shared = len(commonprefix([last, text])) if k == kind else 0
+                close(shared)
+                kind, last, since, n = k, text, since[:shared] + [n] * (len(text) - shared), n + 1
+        close(0, True)
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64()))], ["kind", "text", "n"])
+
+    counted = strings.repartitionByRange("kind", "text").sortWithinPartitions("kind", "text").mapInArrow(read, "kind string, text string, n long")
+    enough = F.create_map(*[F.lit(x) for pair in least.items() for x in pair])[F.col("kind")]
+    out = {kind: [] for kind in least}
+    for r in counted.groupBy("kind", "text").agg(F.sum("n").alias("n")).where(F.col("n") >= enough).collect():
+        out[r.kind].append(r.text)
+    return out
+
 
-    Each learns from at most SAMPLE different strings, those with the least hash; the
-    odds count every string.
+def walk(strings: DataFrame, automata: dict[str, Automaton], outside: int | None) -> None:
+    """Send every string through the automaton of its kind, and count its steps there.
+
+    After a character that its state doesn't know, a string goes on in the state `outside`, or stops.
     """
+    known = {kind: [{c: to for c, (_, to) in edges.items()} for edges in a.next] for kind, a in automata.items()}
+
+    def read(batches):
+        steps = Counter()
+        for batch in batches:
+            for kind, text in zip(batch["kind"].to_pylist(), batch["text"].to_pylist()):
+                state, edges = 0, known[kind]
+                for c in text:
+                    steps[kind, state, c] += 1
+                    state = edges[state].get(c, outside)
+                    if state is None:
+                        break
+                else:
+                    steps[kind, state, ""] += 1
+        rows = [(*step, n) for step, n in steps.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.string(), pa.int64()))], ["kind", "state", "next", "n"])
+
+    counts = {kind: {} for kind in automata}
+    for r in strings.mapInArrow(read, "kind string, state long, next string, n long").groupBy("kind", "state", "next").agg(F.sum("n").alias("n")).collect():
+        counts[r.kind][r.state, r.next] = r.n
+    for kind, a in automata.items():
+        a.count(counts[kind], outside)
+
+
+def learn(strings: DataFrame) -> dict[str, Automaton]:
+    """An automaton for each kind, from all its different strings."""
+    strings = settled(strings.distinct())
+    least = {r.kind: max(1, r["count"] // SHARE) for r in strings.groupBy("kind").count().collect()}
+    if not least:
+        return {}
+    found = {kind: Automaton(texts) for kind, texts in beginnings(strings, least).items()}
+    walk(strings, found, None)
+    for a in found.values():
+        a.merge()
+    walk(strings, found, 0)
+    return found
+
+
+def automata(found: DataFrame) -> tuple[dict[str, dict], float]:
+    """The table of an automaton for each kind of string found, and the odds of ordinary strings to credentials."""
     strings = found.select(F.explode("found").alias("f")).select("f.kind", "f.text")
     counts = {r.kind: r["count"] for r in strings.groupBy("kind").count().collect()}
-    known = settled(strings.where(F.length("text") <= LONGEST).distinct())
-    tables = {}
-    for kind in KINDS:
-        if kind in counts:
-            drawn = known.where(F.col("kind") == kind).orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()
-            tables[kind] = Automaton([r.text for r in drawn]).table()
-    return tables, counts.get(LEARNED, 0) / max(1, sum(n for k, n in counts.items() if k != LEARNED))
+    return {kind: a.table() for kind, a in learn(strings).items()}, counts.get(LEARNED, 0) / max(1, sum(n for k, n in counts.items() if k != LEARNED))
 
 
 def secrets(docs: DataFrame) -> DataFrame:

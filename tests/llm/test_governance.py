@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from ledgermatch.llm import manifest as tree
 from ledgermatch.llm import queries
 from ledgermatch.llm.filter_audit import COUNTS, failures, interactions
-from ledgermatch.llm.secrets import secrets
+from ledgermatch.llm.secrets import beginnings, learn, secrets
 
 DOCS = "doc_id long, text string, source string, lang string, n_chars long, tree string, part string, rank long"
 LABELS = "doc_id long, quality int, toxic int, text string"
@@ -185,6 +186,18 @@ def test_learned_formats_find_credentials_without_a_keyword(spark):
         assert s.kind == "format" and texts[k][s.start : s.end].startswith("sk_live_") and s.score > 0.99
 
 
+def test_formats_are_learned_from_every_string(spark):
+    draw = random.Random(6)
+    texts = {"k" + "".join(draw.choices("abc", k=draw.randrange(5, 12))) for _ in range(4000)} | {"k" * 300}
+    strings = spark.createDataFrame([(kind, t) for kind in ("hex", "access") for t in texts], "kind string, text string").repartition(7)
+    assert len(texts) > 2000
+    for a in learn(strings).values():
+        assert sum(a.ends) == len(texts)
+    for kind, found in beginnings(strings, {"hex": 9, "access": 1}).items():
+        counts = Counter(t[:d] for t in texts for d in range(1, min(len(t), 256) + 1))
+        assert sorted(found) == sorted(t for t, n in counts.items() if n >= (9 if kind == "hex" else 1))
+
+
 def test_secrets_of_odd_rows(spark):
     rows = [doc(None, "token=abcdefgh"), doc(1, "token=abcdefgh"), doc(1, "token=abcdefgh"), doc(2, None)]
     assert sorted(len(r.spans) for r in secrets(spark.createDataFrame(rows, DOCS)).collect()) == [0, 1, 1, 1]
