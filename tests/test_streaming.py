@@ -22,7 +22,8 @@ BATCHES = [
     # an intent that turns out to be none, and a payment that now names another one
     ([_intent("a", "5", 7, "page_view")], [server_row("t2", "2024-03-02T10:05:00Z", ext_id="c", rec=7)]),
     ([], [server_row("t4", ext_id="a", rec=8)]),
-    ([_intent("a", "4", 6)], []),
+    # an older copy, and rows delivered twice
+    ([_intent("a", "4", 6), _intent("late", "8", 6)], [server_row("t4", ext_id="a", rec=8)] * 2),
 ]
 
 
