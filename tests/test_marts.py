@@ -1,5 +1,6 @@
 import datetime as dt
 
+from ledgermatch.operators import marts
 from ledgermatch.plans.model import Model
 from ledgermatch.sources.tables import RawTables
 
@@ -89,3 +90,14 @@ def test_calendar_has_no_gaps(spark):
     assert (sat.day_of_week_num, sat.day_of_week_name, sat.month_name, sat.is_weekend) == (6, "Saturday", "March", True)
     sun = [r for r in d if r.date_day == dt.date(2024, 3, 3)][0]
     assert sun.day_of_week_num == 0 and sun.is_weekend
+
+
+def test_user_days_move_events_rather_than_partial_sets(spark):
+    events = spark.createDataFrame(
+        [("u1", dt.datetime(2024, 3, 1, 10), name, "p1", 5.0, "direct", "direct", False) for name in ("add_to_cart", "purchase_intent")],
+        "user_id string, event_timestamp timestamp_ntz, event_name string, product_id string, intent_value double, traffic_source string, channel_type string, is_paid boolean",
+    )
+    days = marts.client_daily_activity(events)
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "partial_" not in plan.split("Exchange")[1]
+    assert [(r.unique_products_carted, r.unique_products_intented, r._intent_value) for r in days.collect()] == [(1, 1, 5)]
