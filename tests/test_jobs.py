@@ -132,6 +132,23 @@ def test_erased_users_leave_no_trace(spark, odd):
     assert all(r.rows_before == r.rows_after for r in jobs.erase_users(spark, wh, gone).collect()) and wh.current() == version
 
 
+def test_erasing_a_user_leaves_slices_without_their_rows_in_place(spark):
+    raw = RawTables(
+        client_df(spark, [client_row("a1", "2024-03-01T10:00:00Z", "gone"), client_row("a2", "2024-03-01T11:00:00Z", "u2"), client_row("a3", "2024-03-02T10:00:00Z", "u2")]),
+        server_df(spark, [server_row("t1", "2024-03-01T10:05:00Z", "gone"), server_row("t2", "2024-03-01T10:00:00Z", "u2"), server_row("t3", "2024-03-02T10:00:00Z", "u2")]),
+        *lookups(spark),
+    )
+    wh = _wh(spark)
+    jobs.load_deliveries(spark, wh, raw)
+    before = wh.catalog()
+    jobs.erase_users(spark, wh, ["gone"])
+    after = wh.catalog()
+    for name in ("raw_client_events", "raw_server_logs", "fct_reconciliation", "fct_revenue_summary", "fct_user_journey"):
+        old, new = before[name]["slices"], after[name]["slices"]
+        assert {day for day in old if old[day] != new.get(day)} == {"2024-03-01"}, name
+    assert {r.user_id for r in wh.read("dim_users").collect()} == {"u2"}
+
+
 def test_facts_name_the_files_they_came_from(spark):
     raw = RawTables(
         client_df(spark, [client_row("a1", name="purchase_intent", value="5", batch="c1"), client_row("a1", name="purchase_intent", value="6", rec=1, batch="c2")]),
